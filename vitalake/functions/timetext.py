@@ -17,6 +17,9 @@ _WALL_CLOCK = r"([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})
 _OFFSET = r"(?: [+-][0-9]{2}:?[0-9]{2})?"
 _TIME_TEXT = "^" + _WALL_CLOCK + _OFFSET + "$"
 
+# The accepted event-time shapes, as a regular expression over the text.
+TIME_TEXT_PATTERN = _TIME_TEXT
+
 # A duration that is a valid time of day: hours 00-23, minutes and seconds 00-59.
 _DURATION = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 

@@ -51,3 +51,16 @@ def curate_daily_workouts(spark: SparkSession, folder: str) -> DataFrame:
     zones, cleaned = _cleaned_zone(spark, folder, raw_zone.WORKOUTS, "curate_daily_workouts")
     write_curated(curate_workouts(cleaned), zones.curated_workouts, "append")
     return read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
+
+
+# DuckDB SQL over the ``export_files`` view stating what ``current_objects`` returns.
+CURRENT_OBJECTS_SQL = """
+SELECT object_key,
+       arg_max(file_id, (created_at, file_id)) AS file_id,
+       arg_max(account_id, (created_at, file_id)) AS account_id,
+       max(created_at) AS created_at,
+       count(*) AS versions,
+       min(created_at) AS first_created_at
+FROM export_files
+GROUP BY object_key
+"""

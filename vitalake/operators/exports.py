@@ -134,7 +134,7 @@ def bound_cells(info: DataFrame, lines: DataFrame, fmt: ExportFormat) -> DataFra
 def type_cells(bound: DataFrame, fmt: ExportFormat) -> DataFrame:
     """Types the ``<column>_raw`` cells of ``bound``: event time, verbatim text, DOUBLE
     measures; adds ``time_ok`` (the cell is blank, a token or an accepted time) and the
-    partition columns of the event time. Raw columns are dropped."""
+    partition columns of the event time. The raw columns are kept alongside."""
     typed = {}
     for h, c in zip(fmt.headers, fmt.columns):
         cell = F.col(f"{c}_raw")
@@ -146,8 +146,7 @@ def type_cells(bound: DataFrame, fmt: ExportFormat) -> DataFrame:
             typed[c] = decimal_or_null(cell)
     time_raw = F.col(f"{fmt.time_column}_raw")
     typed["time_ok"] = is_blank_or_token(time_raw) | is_time_text(time_raw)
-    others = [c for c in bound.columns if not c.endswith("_raw")]
-    out = bound.select(*others, *[v.alias(k) for k, v in typed.items()])
+    out = bound.select(*bound.columns, *[v.alias(k) for k, v in typed.items()])
     return add_date_parts(out, fmt.time_column)
 
 
@@ -192,7 +191,14 @@ class ParsedExports:
     def cleaned(self) -> DataFrame:
         """Typed rows of accepted files, with lineage columns ``file_id, line_no,
         object_key, created_at, name_day`` kept alongside the cleaned columns."""
-        return self.rows.join(self.bad_time_files.select("file_id"), "file_id", "left_anti").drop("time_ok")
+        kept = self.rows.join(self.bad_time_files.select("file_id"), "file_id", "left_anti")
+        return kept.drop("time_ok", *[c for c in kept.columns if c.endswith("_raw")])
+
+    @property
+    def accepted_raw(self) -> DataFrame:
+        """Raw ``<column>_raw`` cells of the data lines of accepted files."""
+        kept = self.rows.join(self.bad_time_files.select("file_id"), "file_id", "left_anti")
+        return kept.select("file_id", "line_no", "account_id", *[c for c in kept.columns if c.endswith("_raw")])
 
 
 def parse_exports(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> ParsedExports:
@@ -202,10 +208,16 @@ def parse_exports(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> Pa
     return ParsedExports(fmt, info, rows)
 
 
-def parse_daily_exports(files: DataFrame, lines: DataFrame, dataset: str, current: bool = True) -> ParsedExports:
+def parse_daily_exports(
+    files: DataFrame, lines: DataFrame, dataset: str, current: bool = True, days=None
+) -> ParsedExports:
     """Plans cleaning of every single-day export of ``dataset`` (current versions by
-    default; every version when ``current`` is false)."""
-    return parse_exports(daily_exports(files, dataset, current), lines, FORMATS[dataset])
+    default; every version when ``current`` is false), optionally only those named
+    for one of ``days``."""
+    objects = daily_exports(files, dataset, current)
+    if days is not None:
+        objects = objects.where(F.col("name_day").isin(sorted(set(days))))
+    return parse_exports(objects, lines, FORMATS[dataset])
 
 
 def cleaned_columns(fmt: ExportFormat, with_account: bool = True) -> list[str]:
@@ -213,7 +225,7 @@ def cleaned_columns(fmt: ExportFormat, with_account: bool = True) -> list[str]:
     return keys + list(fmt.columns) + ["year", "month", "day"]
 
 
-def clean_exports(files: DataFrame, lines: DataFrame, dataset: str, current: bool = True) -> DataFrame:
+def clean_exports(files: DataFrame, lines: DataFrame, dataset: str, current: bool = True, days=None) -> DataFrame:
     """The cleaned table of one dataset: contract columns only."""
-    parsed = parse_daily_exports(files, lines, dataset, current)
+    parsed = parse_daily_exports(files, lines, dataset, current, days)
     return parsed.cleaned.select(*cleaned_columns(parsed.fmt))
