@@ -29,8 +29,14 @@ def unquote(cell: Column) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """The unquoted cells of one CSV line, as ``ARRAY<STRING>``."""
-    return F.transform(F.split(line, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    """The unquoted cells of one CSV line, as ``ARRAY<STRING>``.
+
+    Lines without a quote character (nearly all of them) are split on every comma
+    by a plain ``split``; only lines with quotes take the quote-aware split and the
+    per-cell unquoting.
+    """
+    quoted = F.transform(F.split(line, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def bind_cell(cells: Column, position: Column) -> Column:

@@ -86,20 +86,20 @@ def header_info(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> Data
     info = objects.join(headers, "file_id", "left")
     h = F.col("header")
     has_lines = h.isNotNull()
-    def occurrences(name: str) -> Column:
-        return F.size(F.filter(h, lambda x: x == F.lit(name)))
-
-    counts = [occurrences(name) for name in fmt.headers]
+    # Occurrences of a name: the cells array shrinks by that many when it is removed.
+    counts = [F.size(h) - F.size(F.array_remove(h, F.lit(name))) for name in fmt.headers]
 
     def names_where(pred) -> Column:
         picked = F.array(*[F.when(pred(c), F.lit(n)) for c, n in zip(counts, fmt.headers)])
-        return F.when(has_lines, F.array_sort(F.array_compact(picked)))
+        present = F.array_except(picked, F.array(F.lit(None).cast("string")))
+        return F.when(has_lines, F.array_sort(present))
 
     missing = names_where(lambda c: c == 0)
     repeated = names_where(lambda c: c > 1)
-    extra = F.when(
-        has_lines, F.size(F.filter(h, lambda x: ~x.isin(*fmt.headers)))
-    ).otherwise(F.lit(0))
+    required_cells = counts[0]
+    for c in counts[1:]:
+        required_cells = required_cells + c
+    extra = F.when(has_lines, F.size(h) - required_cells).otherwise(F.lit(0))
     cols = {
         "has_lines": has_lines,
         "missing_columns": missing,
