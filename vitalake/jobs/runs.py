@@ -16,6 +16,7 @@ from vitalake.jobs.common import RawTables
 from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.plans.daily import days_between, run_daily, stored_partition_rows
+from vitalake.plans.requests import final_row_counts
 from vitalake.session import new_work_folder
 from vitalake.sources import catalog
 from vitalake.sources.lake import (
@@ -116,3 +117,9 @@ def refresh_curated_partitions(
     for full in tables.values():
         catalog.refresh_partitions(spark, full)
     return catalog.partition_rows_by_name(spark, tables)
+
+
+def apply_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows per table, account and day after replaying every logged run request."""
+    raw = RawTables(spark, folder)
+    return final_row_counts(raw.run_requests, raw.files, raw.lines)
