@@ -81,20 +81,13 @@ def stream_daily_metric_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time summary per account and metric, appended as windows close."""
+    """Hourly event-time summary per account and metric, upserted batch by batch."""
     work = new_work_folder(spark, "stream_hourly_metric_summary")
-    spool(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES)
-    summary = readings.hourly_metric_summary(file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS))
-    (
-        summary.writeStream.format("parquet")
-        .option("path", f"{work}/hourly")
-        .option("checkpointLocation", f"{work}/checkpoints/hourly")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{work}/hourly")
+    spool_in_order(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES, 1)
+    table = readings.HourlySummaryTable(spark, f"{work}/hourly")
+    stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
+    table.start(stream, f"{work}/checkpoints/hourly", None).awaitTermination()
+    return table.read()
 
 
 def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:

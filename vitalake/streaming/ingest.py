@@ -79,7 +79,8 @@ class ExportIngest:
         earlier = self.ingested_keys().where(F.col("batch_id") < batch_id)
         new = first.join(earlier.select("object_key"), "object_key", "left_anti")
         new.select("object_key", "file_id").write.mode("overwrite").parquet(f"{self.keys_path}/batch_id={batch_id}")
-        mine = self.spark.read.parquet(f"{self.keys_path}/batch_id={batch_id}")
+        one_batch = T.StructType([f for f in _KEYS.fields if f.name != "batch_id"])
+        mine = self.spark.read.schema(one_batch).parquet(f"{self.keys_path}/batch_id={batch_id}")
         objects = classify_objects(files.join(mine.select("file_id"), "file_id", "left_semi"))
         objects = objects.where(F.col("name_day").isNotNull())
         lines = self.lines

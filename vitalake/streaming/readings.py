@@ -13,8 +13,10 @@ overwrite) and the latest reading of the touched account-metric pairs (a keyed
 merge into a small snapshot table).
 
 The hourly summary is a native event-time aggregation: readings are windowed by
-the UTC hour of their start, a reading counts when it first arrived at most two
-hours after its hour closed, and windows are appended once the watermark passes.
+the UTC hour of their start and a reading counts when it first arrived at most two
+hours after its hour closed. The query runs in update mode; each batch's changed
+windows are upserted into a summary table partitioned by the window's day, so the
+table is complete when the input ends and a retried batch writes the same rows.
 """
 
 from __future__ import annotations
@@ -184,7 +186,8 @@ class ReadingStore:
         """Stores one micro-batch and updates the derived tables it touches."""
         inc = batch_increment(records)
         inc.write.mode("overwrite").partitionBy("local_day").parquet(f"{self.increments_path}/batch_id={batch_id}")
-        mine = self.spark.read.parquet(f"{self.increments_path}/batch_id={batch_id}")
+        one_batch = T.StructType([f for f in _INCREMENT.fields if f.name != "batch_id"])
+        mine = self.spark.read.schema(one_batch).parquet(f"{self.increments_path}/batch_id={batch_id}")
         days = mine.select("local_day").distinct()
         payloads = mine.select("payload")
         touched = self.increments().join(days, "local_day", "left_semi")
@@ -264,3 +267,58 @@ def approx_active_accounts_daily(records: DataFrame, files: DataFrame, rsd: floa
     uploads = files.select("account_id", F.to_date("created_at").alias("day"))
     both = readings.unionByName(uploads).where(F.col("account_id").isNotNull() & F.col("day").isNotNull())
     return both.groupBy("day").agg(F.approx_count_distinct("account_id", rsd).alias("accounts"))
+
+
+HOURLY = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("qty_sum", T.DoubleType()),
+        T.StructField("qty_min", T.DoubleType()),
+        T.StructField("qty_max", T.DoubleType()),
+        T.StructField("qty_avg", T.DoubleType()),
+        T.StructField("window_day", T.DateType()),
+    ]
+)
+
+_HOURLY_KEY = ["account_id", "metric", "window_start"]
+
+
+class HourlySummaryTable:
+    """The hourly summary kept as a table keyed by account, metric and window."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], HOURLY).drop("window_day")
+        t = self.spark.read.schema(HOURLY).option("basePath", self.path).parquet(self.path)
+        return t.drop("window_day")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Replaces the rows of the changed windows; other windows stay as they are."""
+        changed = changed.withColumn("window_day", F.to_date("window_start"))
+        days = changed.select("window_day").distinct()
+        cols = [f.name for f in HOURLY.fields]
+        if path_exists(self.spark, self.path):
+            old = self.spark.read.schema(HOURLY).option("basePath", self.path).parquet(self.path)
+            kept = old.join(days, "window_day", "left_semi").join(changed.select(*_HOURLY_KEY), _HOURLY_KEY, "left_anti")
+            rows = kept.select(*cols).unionByName(changed.select(*cols))
+        else:
+            rows = changed.select(*cols)
+        staged = f"{self.path}-staging/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(staged)
+        staged_rows = self.spark.read.schema(HOURLY).parquet(staged)
+        staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(self.path)
+
+    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = "120 seconds",
+              lateness: str = "2 hours", skew: str = "1 hour") -> StreamingQuery:
+        summary = hourly_metric_summary(stream, lateness, skew)
+        writer = summary.writeStream.outputMode("update").foreachBatch(lambda df, bid: self.upsert(df, bid))
+        writer = writer.option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+        return writer.start()
