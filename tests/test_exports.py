@@ -138,3 +138,30 @@ def test_null_type_is_dropped_from_the_summary(spark):
     assert cleaned.where(F.col("workout_type").isNull()).count() == 1
     assert curate_workouts(cleaned).where(F.col("tipo_de_exercicio").isNull()).count() == 0
     assert HEALTH_KEY != WORKOUTS_KEY
+
+
+def test_csv_file_path_cleans_like_lines(spark, work_dir):
+    from vitalake.sources.csv_exports import clean_health, clean_workouts, scan_health_csv, scan_workouts_csv
+
+    raw = f"{work_dir}/raw"
+    import os
+
+    os.makedirs(raw)
+    with open(f"{raw}/HealthAutoExport-2025-01-30-2025-01-30.csv", "w", encoding="utf-8") as f:
+        f.write(HEALTH_CSV + "\n")
+    with open(f"{raw}/Workouts-20250130_000000-20250130_235959.csv", "w", encoding="utf-8") as f:
+        f.write(WORKOUTS_CSV + "\n")
+    files, lines = sample_day(spark)
+    day = datetime(2025, 1, 30).date()
+    assert rows(clean_health(scan_health_csv(spark, raw, day))) == rows(clean_exports(files, lines, HEALTH).drop("account_id"))
+    assert rows(clean_workouts(scan_workouts_csv(spark, raw, day))) == rows(clean_exports(files, lines, WORKOUTS).drop("account_id"))
+
+
+def test_normalised_name_collision_is_an_error(spark):
+    import pytest
+
+    from vitalake.sources.csv_exports import normalize_columns
+
+    df = spark.createDataFrame([("1", "2")], "`a_b` string, `ab` string")
+    with pytest.raises(ValueError):
+        normalize_columns(df)

@@ -16,9 +16,12 @@ from vitalake.schemas import NA_TOKENS
 # A comma outside double quotes: the rest of the line holds an even number of quotes.
 _OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-# A decimal number: optional sign, digits with optional fraction (or a bare fraction),
-# optional exponent. Surrounding white space is allowed and ignored.
-_DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+# Characters a decimal number may contain (digits, point, exponent, sign and the white
+# space around it). A cell made only of these is a decimal number exactly when it
+# casts to DOUBLE: the cast rejects misplaced signs, points and exponents, and the
+# character check rejects what the cast would otherwise accept (NaN, Infinity, 1.0d,
+# hexadecimal).
+_DECIMAL_CHARS = "0123456789.eE+- \t\n\r\f\u000b"
 
 
 def unquote(cell: Column) -> Column:
@@ -58,11 +61,16 @@ def text_or_null(cell: Column) -> Column:
     return F.when(~is_blank_or_token(cell), cell)
 
 
+def _decimal_value(cell: Column) -> Column:
+    only_number_chars = F.translate(cell, _DECIMAL_CHARS, "") == ""
+    return F.when(only_number_chars, cell.try_cast("double"))
+
+
 def is_decimal_text(cell: Column) -> Column:
-    return F.coalesce(cell.rlike(_DECIMAL), F.lit(False))
+    """True when the cell, trimmed, is a decimal number (sign, fraction, exponent)."""
+    return F.coalesce(_decimal_value(cell).isNotNull(), F.lit(False))
 
 
 def decimal_or_null(cell: Column) -> Column:
     """The cell as DOUBLE when, trimmed, it is a decimal number; otherwise NULL."""
-    trimmed = F.regexp_replace(cell, r"^\s+|\s+$", "")
-    return F.when(is_decimal_text(cell), trimmed.try_cast("double"))
+    return _decimal_value(cell)

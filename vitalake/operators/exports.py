@@ -29,7 +29,6 @@ from vitalake.functions import (
     csv_cells,
     decimal_or_null,
     is_blank_or_token,
-    is_time_text,
     normalize_header,
     parse_event_time,
     text_or_null,
@@ -78,36 +77,43 @@ def header_info(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> Data
     """One row per export object with its header verdict.
 
     ``objects`` carries ``file_id, account_id, object_key, created_at, name_day``.
-    Adds ``has_lines``, ``header`` (the unquoted header cells), ``missing_columns``,
-    ``repeated_columns`` (sorted required names), ``extra_columns``, ``header_ok`` and
-    one ``_pos<i>`` column per required header.
+    Adds ``has_lines``, ``missing_columns``, ``repeated_columns`` (sorted required
+    names), ``extra_columns``, ``header_ok`` and one ``_pos<i>`` column (1-based
+    position, 0 when absent) per required header.
+
+    The header line is split once and exploded into (position, name) cells, then
+    folded back per file by an aggregate. All cells of a header come from one row, so
+    partial aggregation already yields one row per file before the shuffle.
     """
-    headers = lines.where(F.col("line_no") == 1).select("file_id", csv_cells(F.col("line")).alias("header"))
-    info = objects.join(headers, "file_id", "left")
-    h = F.col("header")
-    has_lines = h.isNotNull()
-    # Occurrences of a name: the cells array shrinks by that many when it is removed.
-    counts = [F.size(h) - F.size(F.array_remove(h, F.lit(name))) for name in fmt.headers]
+    cells = lines.where(F.col("line_no") == 1).select(
+        "file_id", F.posexplode(csv_cells(F.col("line"))).alias("_at", "_name")
+    )
+    n = F.col("_name")
+    per_file = cells.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_cells"),
+        *[F.count_if(n == name).alias(f"_n{i}") for i, name in enumerate(fmt.headers)],
+        *[F.min(F.when(n == name, F.col("_at") + 1)).alias(_pos(i)) for i, name in enumerate(fmt.headers)],
+    )
+    info = objects.join(per_file, "file_id", "left")
+    has_lines = F.col("_cells").isNotNull()
+    counts = [F.col(f"_n{i}") for i in range(len(fmt.headers))]
 
     def names_where(pred) -> Column:
-        picked = F.array(*[F.when(pred(c), F.lit(n)) for c, n in zip(counts, fmt.headers)])
+        picked = F.array(*[F.when(pred(c), F.lit(name)) for c, name in zip(counts, fmt.headers)])
         present = F.array_except(picked, F.array(F.lit(None).cast("string")))
         return F.when(has_lines, F.array_sort(present))
 
-    missing = names_where(lambda c: c == 0)
-    repeated = names_where(lambda c: c > 1)
     required_cells = counts[0]
     for c in counts[1:]:
         required_cells = required_cells + c
-    extra = F.when(has_lines, F.size(h) - required_cells).otherwise(F.lit(0))
     cols = {
         "has_lines": has_lines,
-        "missing_columns": missing,
-        "repeated_columns": repeated,
-        "extra_columns": extra.cast("int"),
+        "missing_columns": names_where(lambda c: c == 0),
+        "repeated_columns": names_where(lambda c: c > 1),
+        "extra_columns": F.when(has_lines, F.col("_cells") - required_cells).otherwise(F.lit(0)).cast("int"),
     }
-    cols.update({_pos(i): F.coalesce(F.array_position(h, name).cast("int"), F.lit(0)) for i, name in enumerate(fmt.headers)})
-    info = info.withColumns(cols)
+    cols.update({_pos(i): F.coalesce(F.col(_pos(i)).cast("int"), F.lit(0)) for i in range(len(fmt.headers))})
+    info = info.withColumns(cols).drop("_cells", *[f"_n{i}" for i in range(len(fmt.headers))])
     return info.withColumn(
         "header_ok",
         F.col("has_lines") & (F.size("missing_columns") == 0) & (F.size("repeated_columns") == 0),
@@ -123,7 +129,14 @@ def bound_cells(info: DataFrame, lines: DataFrame, fmt: ExportFormat) -> DataFra
     keep = ["file_id", "account_id", "object_key", "created_at", "name_day"] + [_pos(i) for i in range(len(fmt.headers))]
     files = info.where("header_ok").select(*keep)
     body = lines.where(F.col("line_no") > 1).select("file_id", "line_no", "line")
-    joined = body.join(files, "file_id").withColumn("_cells", csv_cells(F.col("line")))
+    # Lines are hash-partitioned by file: the distribution a sort-merge join with the
+    # per-file table needs anyway, and the one the per-file time check reuses, so the
+    # parse runs in as many tasks as there are shuffle partitions even when the lines
+    # arrive in a few large files.
+    # The per-file side is hashed per partition (or broadcast when adaptive execution
+    # finds it small); the lines are never the side that is copied.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = body.repartition(partitions, "file_id").join(files.hint("shuffle_hash"), "file_id").withColumn("_cells", csv_cells(F.col("line")))
     raw = {f"{c}_raw": bind_cell(F.col("_cells"), F.col(_pos(i))) for i, c in enumerate(fmt.columns)}
     return joined.select(
         "file_id", "line_no", "account_id", "object_key", "created_at", "name_day",
@@ -145,7 +158,7 @@ def type_cells(bound: DataFrame, fmt: ExportFormat) -> DataFrame:
         else:
             typed[c] = decimal_or_null(cell)
     time_raw = F.col(f"{fmt.time_column}_raw")
-    typed["time_ok"] = is_blank_or_token(time_raw) | is_time_text(time_raw)
+    typed["time_ok"] = is_blank_or_token(time_raw) | typed[fmt.time_column].isNotNull()
     out = bound.select(*bound.columns, *[v.alias(k) for k, v in typed.items()])
     return add_date_parts(out, fmt.time_column)
 

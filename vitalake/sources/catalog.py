@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake import schemas
-from vitalake.sources.lake import PARTS, Zones
+from vitalake.sources.lake import PARTS, Zones, make_folder, path_exists
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -61,6 +61,8 @@ def register_table(
         if not replace:
             raise ValueError(f"{database}.{table} already points at {loc}, not {path}")
         spark.sql(f"DROP TABLE {name}")
+    if not path_exists(spark, path):
+        make_folder(spark, path)
     parts = ", ".join(PARTS)
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
     refresh_partitions(spark, name)

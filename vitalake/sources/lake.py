@@ -78,6 +78,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates an empty folder (and its parents), for a table that has no rows yet."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
     """Writes day-partitioned Parquet.
 
@@ -109,11 +116,11 @@ def read_zone(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def day_filter(days: Iterable[date]) -> Column:
-    """A predicate on the partition columns selecting the given calendar days."""
-    cond = F.lit(False)
-    for d in sorted(set(days)):
-        cond = cond | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return cond
+    """A predicate on the partition columns selecting the given calendar days; rows
+    of the NULL partition are never selected."""
+    wanted = sorted(set(days))
+    d = F.make_date(F.col("year"), F.col("month"), F.col("day"))
+    return F.coalesce(d.isin(*[F.lit(x) for x in wanted]), F.lit(False))
 
 
 def day_range_filter(first: date, last: date) -> Column:
