@@ -18,7 +18,7 @@ from vitalake.sources.raw_zone import WORKOUTS
 from vitalake.streaming import ingest, landing, readings
 from vitalake.streaming.replay import file_stream, spool, spool_in_order
 
-STREAM_FILES = 4
+STREAM_FILES = 2
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def approx_active_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return readings.approx_active_accounts_daily(_records(spark, folder), raw.files)
 
 
-INGEST_CHUNKS = 4
+INGEST_CHUNKS = 2
 FILES_PER_CHUNK = 2
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
@@ -110,7 +110,8 @@ def _ingest(spark: SparkSession, folder: str, job: str):
     raw = RawTables(spark, folder)
     work = new_work_folder(spark, job)
     lines_path = f"{work}/raw_lines"
-    ingest.lines_by_upload_day(raw.files, raw.lines).write.partitionBy("upload_day").parquet(lines_path)
+    layout = ingest.lines_by_upload_day(raw.files, raw.lines).hint("rebalance", "upload_day")
+    layout.write.partitionBy("upload_day").parquet(lines_path)
     zones = Zones(f"{work}/lake")
     return raw, work, zones, ingest.ExportIngest(spark, zones, spark.read.parquet(lines_path))
 
