@@ -1,9 +1,9 @@
 """Arrival-driven ingest of export objects.
 
 A stream of raw-zone listing rows (``export_files``) drives cleaning and curation.
-Each object key is ingested once, in its earliest version: every micro-batch keeps
-the earliest version per key among its rows and drops keys an earlier batch already
-ingested. The batch's objects are cleaned with the same rules as the batch jobs.
+Each single-day export key is ingested once, in its earliest version: every
+micro-batch keeps the earliest version per key among its rows and drops keys an
+earlier batch already ingested. Other objects are never cleaned and are skipped. The batch's objects are cleaned with the same rules as the batch jobs.
 
 Every batch writes its ingested keys and cleaned rows into folders named by the
 batch id, so a retried batch rewrites exactly its own output. The cleaned tables
@@ -30,6 +30,7 @@ _KEYS = T.StructType(
         T.StructField("object_key", T.StringType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("name_day", T.DateType()),
     ]
 )
 
@@ -74,15 +75,19 @@ class ExportIngest:
         return self._read(self.cleaned_path(dataset), _with_batch(schema))
 
     def add_batch(self, files: DataFrame, batch_id: int) -> None:
-        first = files.groupBy("object_key").agg(F.min(F.struct("created_at", "file_id", "account_id")).alias("_v"))
-        first = first.select("object_key", "_v.file_id", "_v.account_id", "_v.created_at")
-        earlier = self.ingested_keys().where(F.col("batch_id") < batch_id)
+        exports = classify_objects(files).where(F.col("name_day").isNotNull())
+        first = exports.groupBy("object_key", "name_day").agg(F.min(F.struct("created_at", "file_id")).alias("_v"))
+        first = first.select("object_key", "name_day", F.col("_v.file_id").alias("file_id"))
+        # Keys are indexed by the day their name carries, so the check against earlier
+        # batches reads only the index partitions of this batch's days (a bounded set
+        # of calendar days, broadcast for dynamic partition pruning).
+        days = first.select("name_day").distinct()
+        earlier = self.ingested_keys().where(F.col("batch_id") < batch_id).join(F.broadcast(days), "name_day", "left_semi")
         new = first.join(earlier.select("object_key"), "object_key", "left_anti")
-        new.select("object_key", "file_id").write.mode("overwrite").parquet(f"{self.keys_path}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("name_day").parquet(f"{self.keys_path}/batch_id={batch_id}")
         one_batch = T.StructType([f for f in _KEYS.fields if f.name != "batch_id"])
         mine = self.spark.read.schema(one_batch).parquet(f"{self.keys_path}/batch_id={batch_id}")
-        objects = classify_objects(files.join(mine.select("file_id"), "file_id", "left_semi"))
-        objects = objects.where(F.col("name_day").isNotNull())
+        objects = exports.join(mine.select("file_id"), "file_id", "left_semi")
         lines = self.lines
         if "upload_day" in lines.columns:
             days = objects.select(F.to_date("created_at").alias("upload_day")).distinct()
