@@ -28,14 +28,23 @@ def daily_energy_unrounded(health: DataFrame) -> DataFrame:
     """Per account and calendar day: unrounded kcal consumed, resting, active, burned,
     balance, and the number of rows."""
     both = _c("resting_energy_kj").isNotNull() & _c("active_energy_kj").isNotNull()
+    dec = "decimal(38,18)"
     daily = health.groupBy("account_id", F.to_date("date").alias("day")).agg(
-        exact_sum(kj_to_kcal(_c("dietary_energy_kj"))).alias("kcal_consumed"),
-        exact_sum(kj_to_kcal(_c("resting_energy_kj"))).alias("kcal_resting"),
-        exact_sum(kj_to_kcal(_c("active_energy_kj"))).alias("kcal_active"),
-        exact_sum(F.when(both, total_energy_kcal(_c("resting_energy_kj"), _c("active_energy_kj")))).alias("kcal_burned"),
+        F.sum(kj_to_kcal(_c("dietary_energy_kj")).cast(dec)).alias("_consumed"),
+        F.sum(kj_to_kcal(_c("resting_energy_kj")).cast(dec)).alias("_resting"),
+        F.sum(kj_to_kcal(_c("active_energy_kj")).cast(dec)).alias("_active"),
+        F.sum(F.when(both, total_energy_kcal(_c("resting_energy_kj"), _c("active_energy_kj"))).cast(dec)).alias("_burned"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return daily.withColumn("balance", _c("kcal_consumed") - _c("kcal_burned"))
+    return daily.select(
+        "account_id", "day",
+        _c("_consumed").cast("double").alias("kcal_consumed"),
+        _c("_resting").cast("double").alias("kcal_resting"),
+        _c("_active").cast("double").alias("kcal_active"),
+        _c("_burned").cast("double").alias("kcal_burned"),
+        "rows",
+        (_c("_consumed") - _c("_burned")).cast("double").alias("balance"),
+    )
 
 
 def daily_energy_balance(health: DataFrame) -> DataFrame:
