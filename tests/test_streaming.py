@@ -139,3 +139,22 @@ def test_stream_jobs_equal_batch_results(spark, tables_small):
     assert _bag(streams.stream_daily_metric_totals(spark, tables_small)) == _bag(totals)
     latest = readings.latest_readings(batch_readings).select("account_id", "metric", "start_utc", "qty", "device", "first_arrived_at")
     assert _bag(streams.stream_latest_metric_snapshot(spark, tables_small)) == _bag(latest)
+
+
+def test_device_activity(spark):
+    distinct = readings.combine_increments(readings.batch_increment(_df(spark)))
+    got = {(r.device, str(r.day)): (r.readings, r.metrics, r.accounts) for r in readings.device_activity(distinct).collect()}
+    seen = {}
+    for seq, shard, arrived, payload in _records():
+        try:
+            body = json.loads(payload)
+        except ValueError:
+            continue
+        if seq in (1, 2, 3, 4, 7):
+            seen[payload] = body
+    want = {}
+    for body in seen.values():
+        k = (body["device"], body["start"][:10])
+        r, m, a = want.get(k, (0, set(), set()))
+        want[k] = (r + 1, m | {body["metric"]}, a | {body["account_id"]})
+    assert got == {k: (r, len(m), len(a)) for k, (r, m, a) in want.items()}

@@ -80,6 +80,12 @@ def stream_daily_metric_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, folder, "stream_daily_metric_totals").daily_totals()
 
 
+def stream_device_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per device and local day from the distinct readings of the stream."""
+    store = _store(spark, folder, "stream_device_activity")
+    return readings.device_activity(readings.combine_increments(store.increments()))
+
+
 def stream_hourly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event-time summary per account and metric, upserted batch by batch."""
     work = new_work_folder(spark, "stream_hourly_metric_summary")

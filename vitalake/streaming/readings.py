@@ -322,3 +322,17 @@ class HourlySummaryTable:
         writer = writer.option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
         return writer.start()
+
+
+def device_activity(readings: DataFrame) -> DataFrame:
+    """Per device and local day of distinct readings: how many readings, of how many
+    metrics, for how many accounts, and the first and last reading time (UTC). A
+    device that stops reporting shows as days without a row."""
+    with_device = readings.where(F.col("device").isNotNull())
+    return with_device.groupBy("device", F.col("local_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("metric").alias("metrics"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.min("start_utc").alias("first_start_utc"),
+        F.max("start_utc").alias("last_start_utc"),
+    )
