@@ -16,7 +16,6 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators.curate import curate_health, curate_workouts
