@@ -6,6 +6,9 @@ from datetime import datetime
 
 from vitalake import schemas
 
+# Made-up sample exports of one account and one day, with NULLs, a missing-value
+# token, rounding ties, an invalid duration, a session without a type and rows that
+# fall on the next day.
 HEALTH_CSV = """Date,Dietary Energy (kJ),Resting Energy (kJ),Active Energy (kJ),Heart Rate [Max] (bpm),Heart Rate [Min] (bpm),Walking + Running Distance (km),Walking Speed (km/hr),Apple Stand Hour (hours),Unused (x)
 2025-01-30 00:00:00,8000,7000,2000,150,55,6.789,4.555,12,1
 2025-01-30 12:00:00,,7015,,121,60,0.125,N/A,9,2

@@ -46,6 +46,7 @@ def _workouts(day: date, types, spill=False):
 
 
 def _objects():
+    # Made-up uploads: re-exports of one day, next-day rows and two accounts.
     d1, d2 = date(2025, 3, 1), date(2025, 3, 2)
     hk = lambda a, d: f"raw/{a}/HealthAutoExport-{d}-{d}.csv"
     wk = lambda a, d: f"raw/{a}/Workouts-{d:%Y%m%d}_000000-{d:%Y%m%d}_235959.csv"
@@ -61,6 +62,8 @@ def _objects():
 
 
 def _requests():
+    # Made-up run log: appends, replaces, an all-accounts run, a reversed range and
+    # two requests at the same moment ordered by run id.
     d1, d2 = date(2025, 3, 1), date(2025, 3, 2)
     t = lambda s: datetime.fromisoformat(s)
     return [
