@@ -165,3 +165,20 @@ def test_normalised_name_collision_is_an_error(spark):
     df = spark.createDataFrame([("1", "2")], "`a_b` string, `ab` string")
     with pytest.raises(ValueError):
         normalize_columns(df)
+
+
+def test_sliced_files_clean_the_same(spark):
+    from vitalake.operators.exports import FORMATS, parse_exports
+    from vitalake.sources.raw_zone import daily_exports
+
+    files, lines = _odd_objects(spark)
+    f2, l2 = sample_day(spark)
+    files, lines = files.unionByName(f2), lines.unionByName(l2)
+    for ds in (HEALTH, WORKOUTS):
+        objects = daily_exports(files, ds)
+        whole = parse_exports(objects, lines, FORMATS[ds])
+        sliced = parse_exports(objects, lines, FORMATS[ds], lines_per_slice=1)
+        assert sliced.slices.count() > 0
+        assert rows(sliced.cleaned) == rows(whole.cleaned)
+        assert rows(sliced.verdicts) == rows(whole.verdicts)
+        assert rows(sliced.accepted_raw) == rows(whole.accepted_raw)
