@@ -54,10 +54,10 @@ def route_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return data.unionByName(errors)
 
 
-def _store(spark: SparkSession, folder: str, job: str) -> readings.ReadingStore:
+def _store(spark: SparkSession, folder: str, job: str, totals: bool = False, latest: bool = False) -> readings.ReadingStore:
     work = new_work_folder(spark, job)
     spool(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES)
-    store = readings.ReadingStore(spark, f"{work}/readings")
+    store = readings.ReadingStore(spark, f"{work}/readings", daily_totals=totals, latest=latest)
     stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
     store.start(stream, f"{work}/checkpoints/readings", None).awaitTermination()
     return store
@@ -71,13 +71,13 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_metric_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted snapshot of the latest reading per account and metric."""
-    s = _store(spark, folder, "stream_latest_metric_snapshot").latest()
+    s = _store(spark, folder, "stream_latest_metric_snapshot", latest=True).latest()
     return s.select("account_id", "metric", "start_utc", "qty", "device", "first_arrived_at")
 
 
 def stream_daily_metric_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per account, updated batch by batch from distinct readings."""
-    return _store(spark, folder, "stream_daily_metric_totals").daily_totals()
+    return _store(spark, folder, "stream_daily_metric_totals", totals=True).daily_totals()
 
 
 def stream_device_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,11 +132,17 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 class ReadingStore:
     """Distinct readings kept in a folder of per-batch increments, plus the daily
-    totals and latest-reading snapshot derived from them."""
+    totals and latest-reading snapshot derived from them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``daily_totals`` and ``latest`` choose which derived tables each batch keeps up to
+    date; a store that only serves the distinct readings skips both.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, daily_totals: bool = True, latest: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_totals = daily_totals
+        self.keep_latest = latest
 
     @property
     def increments_path(self) -> str:
@@ -188,17 +194,21 @@ class ReadingStore:
         inc.write.mode("overwrite").partitionBy("local_day").parquet(f"{self.increments_path}/batch_id={batch_id}")
         one_batch = T.StructType([f for f in _INCREMENT.fields if f.name != "batch_id"])
         mine = self.spark.read.schema(one_batch).parquet(f"{self.increments_path}/batch_id={batch_id}")
+        if not (self.keep_totals or self.keep_latest):
+            return
         days = mine.select("local_day").distinct()
         payloads = mine.select("payload")
         touched = self.increments().join(days, "local_day", "left_semi")
         readings = combine_increments(touched)
-        totals = daily_totals(readings)
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.totals_path)
-        )
+        if self.keep_totals:
+            (
+                daily_totals(readings).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day")
+                .parquet(self.totals_path)
+            )
+        if not self.keep_latest:
+            return
         candidates = readings.join(payloads, "payload", "left_semi")
         old = self.latest().join(payloads, "payload", "left_anti")
         merged = latest_readings(old.unionByName(candidates.select(*[f.name for f in SNAPSHOT.fields])))
