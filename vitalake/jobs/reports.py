@@ -29,11 +29,14 @@ def _parsed(spark: SparkSession, folder: str):
 
 
 def header_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct header cell of current exports with its normalised column name,
+    how many objects carry it, and whether two raw names collide."""
     raw = RawTables(spark, folder)
     return quality.header_name_normalization(raw.files, raw.lines)
 
 
 def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header verdict of every current export: missing and repeated required columns, extra cells, acceptance."""
     return quality.export_header_check(_parsed(spark, folder)[1])
 
 
@@ -43,31 +46,38 @@ def rejected_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_rate_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: current exports, how many cleaning rejects and why, and the rejected share."""
     return quality.rejection_rate_by_account(_parsed(spark, folder)[1])
 
 
 def cell_typing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and measure column of accepted files: blank, token, number and junk cells."""
     return quality.cell_typing_report(_parsed(spark, folder)[1])
 
 
 def time_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: the digit shapes of Date and Start cells, to see which time formats arrive."""
     return quality.time_format_profile(_parsed(spark, folder)[1])
 
 
 def negative_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file and measure: how many cleaned values are negative, and the least."""
     return quality.negative_measure_rows(_parsed(spark, folder)[1])
 
 
 def off_day_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: cleaned rows dated on another day than the file's name."""
     return quality.off_day_rows(_parsed(spark, folder)[1])
 
 
 def duplicate_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines repeated verbatim inside one current export."""
     raw = RawTables(spark, folder)
     return quality.duplicate_export_lines(raw.files, raw.lines)
 
 
 def reexport_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export keys uploaded more than once, and whether their versions' data lines differ."""
     raw = RawTables(spark, folder)
     return quality.reexport_conflicts(raw.files, raw.lines)
 
@@ -78,10 +88,12 @@ def _current(spark: SparkSession, folder: str, dataset: str):
 
 
 def heart_rate_inconsistent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned health rows whose minimum heart rate exceeds the maximum."""
     return quality.heart_rate_inconsistent_rows(_current(spark, folder, HEALTH))
 
 
 def invalid_duration_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sessions whose duration is not a valid time of day and so adds no minutes."""
     return quality.invalid_duration_sessions(_current(spark, folder, WORKOUTS))
 
 
@@ -91,16 +103,19 @@ def null_type_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_cleaned_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned health rows with exact repeats collapsed into one row with a copy count."""
     cols = ["account_id", *FORMATS[HEALTH].columns]
     return quality.dedupe_rows(_current(spark, folder, HEALTH).cleaned, cols)
 
 
 def dedupe_cleaned_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sessions with exact repeats collapsed into one row with a copy count."""
     cols = ["account_id", *FORMATS[WORKOUTS].columns]
     return quality.dedupe_rows(_current(spark, folder, WORKOUTS).cleaned, cols)
 
 
 def workout_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw workout-type spellings grouped by their case- and space-folded form."""
     return quality.workout_type_variants(_current(spark, folder, WORKOUTS).cleaned)
 
 
@@ -138,32 +153,39 @@ def zone_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def non_export_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Current raw-zone objects that are not single-day exports and so are never cleaned."""
     return uploads.non_export_objects(RawTables(spark, folder).files)
 
 
 def late_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads of single-day exports that arrived more than a day after their day ended."""
     return uploads.late_export_files(RawTables(spark, folder).files)
 
 
 def export_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate upload-delay percentiles and the exact maximum per month and dataset."""
     return uploads.export_latency_percentiles(RawTables(spark, folder).files)
 
 
 def accounts_without_recent_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose latest export upload is absent or older than two weeks before the reference date."""
     raw = RawTables(spark, folder)
     return uploads.accounts_without_recent_exports(raw.accounts, raw.files)
 
 
 def missing_export_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Account-days with only one of the two daily exports."""
     return uploads.missing_export_days(RawTables(spark, folder).files)
 
 
 def export_volume_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and upload month: object versions, distinct keys, lines and characters."""
     raw = RawTables(spark, folder)
     return uploads.export_volume_by_account(raw.files, raw.lines)
 
 
 def account_export_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and month: days with a health export and with a workout export."""
     raw = RawTables(spark, folder)
     return uploads.account_export_coverage(raw.accounts, raw.files)
 
@@ -192,56 +214,70 @@ def upsert_workout_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: energy consumed, resting, active and burned, and the balance, in kcal."""
     return activity.daily_energy_balance(_health(spark, folder))
 
 
 def daily_heart_rate_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: highest and lowest heart rate and their midrange."""
     return activity.daily_heart_rate_range(_health(spark, folder))
 
 
 def daily_walking_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: walking and running distance and mean walking speed."""
     return activity.daily_walking_summary(_health(spark, folder))
 
 
 def rolling_7day_active_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: active energy over that day and the six before it."""
     return activity.rolling_7day_active_energy(_health(spark, folder))
 
 
 def monthly_energy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and month: energy totals and the mean daily balance."""
     return activity.monthly_energy_summary(_health(spark, folder))
 
 
 def weekly_workout_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, week and workout type: sessions, minutes, energy, steps and distance."""
     return activity.weekly_workout_summary(_sessions(spark, folder))
 
 
 def monthly_workout_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, month and workout type: sessions, minutes, energy, steps and distance."""
     return activity.monthly_workout_summary(_sessions(spark, folder))
 
 
 def workout_type_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and workout type: sessions, active accounts, mean minutes and intensity."""
     return activity.workout_type_monthly_trend(_sessions(spark, folder))
 
 
 def daily_activity_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: active energy, stand hours and distance next to workout minutes, sessions and steps."""
     return activity.daily_activity_overview(_health(spark, folder), _sessions(spark, folder))
 
 
 def workout_day_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: the longest run of consecutive workout days."""
     return activity.workout_day_streaks(_sessions(spark, folder))
 
 
 def top_sessions_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's three longest sessions by distance per workout type."""
     return activity.top_sessions_by_distance(_sessions(spark, folder))
 
 
 def heart_rate_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session heart rate per workout type."""
     return activity.heart_rate_percentiles_by_type(_sessions(spark, folder))
 
 
 def workout_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workout type: how sessions spread over the days of the week."""
     return activity.workout_weekday_profile(_sessions(spark, folder))
 
 
 def workout_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and workout type: active energy per kilometre and per hour."""
     return activity.workout_efficiency_by_type(_sessions(spark, folder))

@@ -70,6 +70,7 @@ def backfill(
 def backfill_day_range(
     spark: SparkSession, folder: str, first: date = DEFAULT_RANGE[0], last: date = DEFAULT_RANGE[1]
 ) -> DataFrame:
+    """The curated daily workout summary of a day range, re-processed in replace mode."""
     raw = RawTables(spark, folder)
     zones = Zones(new_work_folder(spark, "backfill_day_range"))
     return backfill(spark, raw.files, raw.lines, zones, first, last)
