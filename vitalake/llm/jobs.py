@@ -7,9 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import exact_copies, mixing, packing, simhash, toxicity
+from vitalake.llm import (
+    exact_copies,
+    extraction,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    repeated_passages,
+    simhash,
+    toxicity,
+    url_rules,
+)
 from vitalake.llm.tables import read_table
 
+# Host, start of the path and verdict.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every piece of every document in a training sequence of 2048 tokens."""
@@ -39,3 +58,30 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents")).drop("copies")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that start earlier."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, folder, "documents"), digest_only=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_pages(read_table(spark, folder, "pages"))
+
+
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with stand-ins for personal data. The stand-ins' key comes from the
+    environment variable PERSONAL_DATA_KEY."""
+    secret = os.environ.get("PERSONAL_DATA_KEY", "stand-ins")
+    return personal_data.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), secret)
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules allow or block every web page."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors of every 50th one."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
         .select("doc_id", "size", "queue", "source_size", "target", "sent"),
         "queued-documents",
     )
-    end = last_finish_time(timed, sum(words.values()), max_repeats, 1 << bits)
+    end = min(1.0, last_finish_time(timed, sum(words.values()), max_repeats, 1 << bits))  # at 1 a queue has its words
     through = sum((finish_time(i) <= F.lit(end)).cast("int") for i in range(max_repeats))
     mixed = timed.withColumn("copies", F.coalesce(through, F.lit(0)))
     extra = top_up(mixed, max_repeats)
