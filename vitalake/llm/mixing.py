@@ -97,22 +97,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     extra = top_up(mixed, max_repeats)
     copies = F.col("copies") + F.coalesce("extra", F.lit(0))
     return (
-        mixed.join(extra, ["queue", "sent", "size"], "left")
+        mixed.join(F.broadcast(extra), ["queue", "sent", "size"], "left")
         .select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
     )
 
 
 def top_up(mixed: DataFrame, max_repeats: int) -> DataFrame:
     """``queue, sent, size, extra`` of documents to take once more: in each source the
-    largest ones that fit in what it lacks, at most ``TOP_UPS``."""
+    largest ones that fit in what it lacks, at most ``TOP_UPS``.
+
+    What is broadcast here has a few rows for each source."""
     picked: list[tuple[int, int, int, int]] = []
     sums = mixed.groupBy("queue", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
     lacks = {r["queue"]: int(r["target"] - r["taken"]) for r in sums}
     spark, kind = mixed.sparkSession, "queue int, sent long, size long, extra int"
     for _ in range(TOP_UPS):
         room = spark.createDataFrame(list(lacks.items()), "queue int, room long")
-        fits = mixed.join(room, "queue").where((F.col("copies") < max_repeats) & F.col("size").between(1, F.col("room")))
-        fits = fits.join(spark.createDataFrame(picked, kind), ["queue", "sent", "size"], "left_anti")
+        fits = mixed.join(F.broadcast(room), "queue").where((F.col("copies") < max_repeats) & F.col("size").between(1, F.col("room")))
+        fits = fits.join(F.broadcast(spark.createDataFrame(picked, kind)), ["queue", "sent", "size"], "left_anti")
         best = fits.groupBy("queue").agg(F.max(F.struct("size", "sent")).alias("best")).collect()
         for r in best:
             picked.append((r["queue"], r["best"]["sent"], r["best"]["size"], 1))

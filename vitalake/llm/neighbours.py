@@ -215,7 +215,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, shard_v
     shards, blocks = max(1, math.ceil(total / shard_vectors)), max(1, math.ceil(asked / QUERY_BLOCK))
     deal = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int")
     index = stored(
-        rows.withColumn("shard", deal(1, shards)).groupBy("dims", "shard").applyInPandas(
+        rows.withColumn("shard", deal(1, shards)).repartition(shards, "dims", "shard").groupBy("dims", "shard").applyInPandas(
             index_shard(k + 1),
             "dims int, shard int, vectors binary, ids array<long>, ids_of_node array<int>, nodes_of_layer array<int>, links binary",
         ),

@@ -179,7 +179,7 @@ def drop_repeated_passages(docs: DataFrame, digest_only: bool = False) -> DataFr
     null ``doc_id`` comes first. Documents shorter than a window stay whole.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks, blocks = 3 * parts, 2 * parts
+    chunks, blocks = 3 * parts, max(1, parts // 2)  # many chunks a part even out
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     dealt = docs.select(ids.alias("doc_id"), whole_text().alias("text")).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     by_chunk = dealt.groupBy("chunk")
