@@ -5,8 +5,8 @@ of one insult share, hashed into a fixed number of buckets. The machine gives ev
 term a weight and every pair of terms the product of two learned vectors, so that an
 insult next to the mention of a group can count for more than both on their own.
 
-Which terms matter is counted over all labelled documents. The machine itself is fitted
-on at most ``max_rows`` of them, which the driver can hold.
+The machine is fitted on a random sample of about ``max_rows`` labels. Their number is
+bounded, so the labels go to the documents and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -98,13 +98,15 @@ def fit_machine(rows: list[list[int]], labels: np.ndarray, buckets: list[int], e
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> FactorizationMachine:
-    """Learn from ``labels`` (``doc_id, toxic``) of documents.
+    """Learn from about ``max_rows`` random ``labels`` (``doc_id, toxic``) of documents.
 
     Null labels and labels without a document are left out. Without labels of both
     kinds the machine gives every document the share of toxic labels.
     """
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
+    share = int(1_000_000 * min(1.0, max_rows / max(1, known.count())))
+    sample = known.where(F.pmod(F.xxhash64(F.lit(5), "_id"), F.lit(1_000_000)) < share)
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "toxic")
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict[str, tuple[int, ...]] = {}
@@ -133,11 +135,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
             found = [document_terms(t, cache, machine.selected) for t in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "places": found})
 
-    share = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / n))
-    sample = labelled.where(share).mapInPandas(places, "toxic int, places array<int>").toPandas()
-    order = np.lexsort([sample["places"].map(lambda p: zlib.crc32(np.asarray(p, "<i4").tobytes())), sample["toxic"]])
-    rows = [list(sample["places"].iloc[i]) for i in order]
-    return fit_machine(rows, sample["toxic"].to_numpy(float)[order], buckets)
+    known_places = labelled.mapInPandas(places, "toxic int, places array<int>").toPandas()
+    order = np.lexsort([known_places["places"].map(lambda p: zlib.crc32(np.asarray(p, "<i4").tobytes())), known_places["toxic"]])
+    rows = [list(known_places["places"].iloc[i]) for i in order]
+    return fit_machine(rows, known_places["toxic"].to_numpy(float)[order], buckets)
 
 
 def toxicity_score(machine: FactorizationMachine, column: str = "text") -> Column:
