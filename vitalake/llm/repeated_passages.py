@@ -195,5 +195,5 @@ def drop_repeated_passages(docs: DataFrame, digest_only: bool = False) -> DataFr
         with_digest(keep_unrepeated) if digest_only else keep_unrepeated,
         f"doc_id long, n_words long, n_removed long, kept {'string' if digest_only else 'binary'}",
     )
-    text = F.col("kept") if digest_only else F.decode("kept", F.lit("UTF-8"))
+    text = F.col("kept") if digest_only else F.decode("kept", "UTF-8")
     return kept.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", text.alias("kept"))
