@@ -167,18 +167,28 @@ def test_normalised_name_collision_is_an_error(spark):
         normalize_columns(df)
 
 
-def test_sliced_files_clean_the_same(spark):
-    from vitalake.operators.exports import FORMATS, parse_exports
-    from vitalake.sources.raw_zone import daily_exports
+def test_lines_with_very_many_quoted_cells(spark):
+    from vitalake.functions import csv_cells
 
-    files, lines = _odd_objects(spark)
-    f2, l2 = sample_day(spark)
-    files, lines = files.unionByName(f2), lines.unionByName(l2)
-    for ds in (HEALTH, WORKOUTS):
-        objects = daily_exports(files, ds)
-        whole = parse_exports(objects, lines, FORMATS[ds])
-        sliced = parse_exports(objects, lines, FORMATS[ds], lines_per_slice=1)
-        assert sliced.slices.count() > 0
-        assert rows(sliced.cleaned) == rows(whole.cleaned)
-        assert rows(sliced.verdicts) == rows(whole.verdicts)
-        assert rows(sliced.accepted_raw) == rows(whole.accepted_raw)
+    cells = [f"a,{i}" for i in range(50_000)]
+    line = ",".join(f'"{c}"' for c in cells)
+    odd = 'x,"a ""b"", c",,"'  # made-up line that ends inside a quote
+    df = spark.createDataFrame([(line,), (odd,), ('"",b',)], "line string").select(csv_cells(F.col("line")).alias("cells"))
+    found = [r["cells"] for r in df.collect()]
+    assert found[0] == cells
+    assert found[2] == ["", "b"]
+    assert len(found[1]) > 1
+
+
+def test_cells_of_any_size_do_not_stop_the_job(spark):
+    from vitalake.operators.curate import curate_workouts
+
+    files, lines = sample_day(spark)
+    # made-up cells far beyond anything a body measures
+    for value, ok in (("1e21", lambda v: v >= 1e21), ("1e999", lambda v: v == float("inf"))):
+        header = 'Workout Type,Start,Duration,Active Energy (kcal),Intensity (kcal/hr·kg),Max. Heart Rate (bpm),Avg. Heart Rate (bpm),Step Count,Distance (km)'
+        body = f"Run,2025-01-30 10:00:00,00:10:00,{value},1,1,1,1,1"
+        text = F.when(F.col("line_no") == 1, header).otherwise(body)
+        cleaned = clean_exports(files, lines.where("line_no <= 2").withColumn("line", text), WORKOUTS)
+        curated = curate_workouts(cleaned, ("account_id",)).collect()
+        assert len(curated) == 1 and ok(curated[0]["energia_ativa_kcal"])

@@ -53,8 +53,8 @@ def test_no_python_in_any_plan(spark, tables_small):
         assert "Python" not in p and "ArrowEval" not in p
 
 
-def test_cleaning_never_broadcasts_the_lines(spark, tables_small):
+def test_cleaning_drops_unwanted_lines_before_the_parse(spark, tables_small):
     raw = RawTables(spark, tables_small)
-    p = plan(clean_exports(raw.files, raw.lines, HEALTH))
-    assert "REPARTITION_BY_NUM" in p
+    p = plan(clean_exports(raw.files, raw.lines, HEALTH, days=[date(2025, 3, 4)]))
+    assert "LeftSemi" in p and "REPARTITION_BY_NUM" not in p
     assert "ShuffledHashJoin" in p

@@ -51,6 +51,15 @@ def test_replace_keeps_one_run_and_leaves_other_days(spark, work_dir):
     assert stored(spark, zones) == after
 
 
+def test_replace_empties_a_day_whose_files_are_now_rejected(spark, work_dir):
+    files, lines = sample_day(spark)
+    zones = Zones(work_dir)
+    run_daily(spark, files, lines, zones, [D], "append", None)
+    report = run_daily(spark, files, lines.where("line_no > 1"), zones, [D], "replace", None)
+    assert report.count() == 0
+    assert stored(spark, zones) == {("cleaned_health", 31): 1, ("cleaned_workouts", 31): 1}
+
+
 def test_catalog_sees_days_written_after_registration(spark, work_dir):
     files, lines = sample_day(spark)
     zones = Zones(work_dir)

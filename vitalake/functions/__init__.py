@@ -16,6 +16,7 @@ from vitalake.functions.cells import (
 )
 from vitalake.functions.measures import (
     KJ_TO_KCAL,
+    exact_difference,
     exact_sum,
     heart_rate_midrange,
     kj_to_kcal,
@@ -42,6 +43,7 @@ __all__ = [
     "csv_cells",
     "decimal_or_null",
     "duration_seconds",
+    "exact_difference",
     "exact_sum",
     "heart_rate_midrange",
     "is_blank_or_token",

@@ -3,7 +3,8 @@
 Exports are comma-separated with double-quote quoting, where a quote inside a quoted
 cell is doubled. A line is split on every comma that is followed by an even number of
 quotes up to the end of the line, i.e. every comma outside quotes; each cell is then
-unquoted. Both steps are Spark SQL expressions, so lines of any width are handled.
+unquoted. The line is cut at its quotes first, so the time grows with its length only,
+however many quoted cells it has.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from vitalake.schemas import NA_TOKENS
 
-# A comma outside double quotes: the rest of the line holds an even number of quotes.
-_OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside quotes; a code point that Unicode bars from text.
+_CELL_END = "\uffff"
 
 # Characters a decimal number may contain (digits, point, exponent, sign and the white
 # space around it). A cell made only of these is a decimal number exactly when it
@@ -31,6 +32,12 @@ def unquote(cell: Column) -> Column:
     return F.when(quoted, inner).otherwise(cell)
 
 
+def _split_quoted(line: Column) -> Column:
+    parts = F.reverse(F.split(line, '"', -1))  # counted from the end, every other part is outside quotes
+    ended = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _CELL_END)).otherwise(part))
+    return F.split(F.array_join(F.reverse(ended), '"'), _CELL_END, -1)
+
+
 def csv_cells(line: Column) -> Column:
     """The unquoted cells of one CSV line, as ``ARRAY<STRING>``.
 
@@ -38,7 +45,7 @@ def csv_cells(line: Column) -> Column:
     by a plain ``split``; only lines with quotes take the quote-aware split and the
     per-cell unquoting.
     """
-    quoted = F.transform(F.split(line, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    quoted = F.transform(_split_quoted(line), unquote)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import (
     duration_seconds,
+    exact_difference,
     exact_sum,
     kj_to_kcal,
     mean_of,
@@ -27,23 +28,14 @@ _c = F.col
 def daily_energy_unrounded(health: DataFrame) -> DataFrame:
     """Per account and calendar day: unrounded kcal consumed, resting, active, burned,
     balance, and the number of rows."""
-    both = _c("resting_energy_kj").isNotNull() & _c("active_energy_kj").isNotNull()
-    dec = "decimal(38,18)"
-    daily = health.groupBy("account_id", F.to_date("date").alias("day")).agg(
-        F.sum(kj_to_kcal(_c("dietary_energy_kj")).cast(dec)).alias("_consumed"),
-        F.sum(kj_to_kcal(_c("resting_energy_kj")).cast(dec)).alias("_resting"),
-        F.sum(kj_to_kcal(_c("active_energy_kj")).cast(dec)).alias("_active"),
-        F.sum(F.when(both, total_energy_kcal(_c("resting_energy_kj"), _c("active_energy_kj"))).cast(dec)).alias("_burned"),
+    consumed, burned = kj_to_kcal(_c("dietary_energy_kj")), total_energy_kcal(_c("resting_energy_kj"), _c("active_energy_kj"))
+    return health.groupBy("account_id", F.to_date("date").alias("day")).agg(
+        exact_sum(consumed).alias("kcal_consumed"),
+        exact_sum(kj_to_kcal(_c("resting_energy_kj"))).alias("kcal_resting"),
+        exact_sum(kj_to_kcal(_c("active_energy_kj"))).alias("kcal_active"),
+        exact_sum(burned).alias("kcal_burned"),
         F.count(F.lit(1)).alias("rows"),
-    )
-    return daily.select(
-        "account_id", "day",
-        _c("_consumed").cast("double").alias("kcal_consumed"),
-        _c("_resting").cast("double").alias("kcal_resting"),
-        _c("_active").cast("double").alias("kcal_active"),
-        _c("_burned").cast("double").alias("kcal_burned"),
-        "rows",
-        (_c("_consumed") - _c("_burned")).cast("double").alias("balance"),
+        exact_difference(consumed, burned).alias("balance"),
     )
 
 
@@ -81,7 +73,7 @@ def rolling_7day_active_energy(health: DataFrame) -> DataFrame:
     w = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return d.select(
         "account_id", "day",
-        r2(F.sum(_c("kcal_active").cast("decimal(38,18)")).over(w).cast("double")).alias("active_7d"),
+        r2(exact_sum(_c("kcal_active"), w)).alias("active_7d"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_with_data"),
     )
 

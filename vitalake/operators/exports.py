@@ -4,13 +4,12 @@ Each export object is a CSV text stored one line per row. Line 1 is the header a
 cells bind to the required columns by exact header name, so files with different
 column orders, extra columns or trailing commas all clean the same way.
 
-Plan shape: the header of each file (one row per file) is reduced to the 1-based
-position of every required column, then joined to the file's data lines. That is one
-shuffle of the lines, on ``file_id`` and a slice number. Files with far more lines
-than others are split into slices by line number, and their per-file row is repeated
-per slice, so one giant object is parsed by several tasks. The per-file time check
-is a grouped aggregate (combined map-side) joined back with an anti join on the same
-file and slice keys.
+Plan shape: lines of other objects than the wanted ones are dropped first, so a run over
+one day moves that day's lines only. The header of each file (one row per file) is
+reduced to the 1-based position of every required column, then joined to the file's data
+lines by ``file_id``; adaptive execution merges small partitions of that shuffle and
+splits one with a giant file. The per-file time check is a grouped aggregate (combined
+map-side) joined back with an anti join.
 
 A file is rejected whole when it has no lines, a required header is missing or
 repeated, or a time cell is neither blank, a missing-value token nor an accepted time.
@@ -120,57 +119,22 @@ def header_info(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> Data
     )
 
 
-# Data lines per slice of one file: files with more lines are split into slices by
-# line number, so one giant object is parsed by several tasks.
-LINES_PER_SLICE = 250_000
-
-
-def file_slices(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
-    """``file_id, _slices`` for the files whose data lines exceed ``lines_per_slice``.
-
-    The count reads only ``file_id`` and ``line_no`` and is combined map-side. At most
-    (all data lines / ``lines_per_slice``) files qualify, so the result has a proven size
-    bound and is safe to broadcast.
-    """
-    counts = lines.where(F.col("line_no") > 1).groupBy("file_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hot = counts.where(F.col("_lines") > lines_per_slice)
-    return hot.select("file_id", F.ceil(F.col("_lines") / F.lit(lines_per_slice)).cast("int").alias("_slices"))
-
-
-def with_slices(df: DataFrame, slices: DataFrame) -> DataFrame:
-    """Repeats each per-file row once per slice of its file, in a ``_slice`` column."""
-    n = F.coalesce(F.col("_slices"), F.lit(1))
-    joined = df.join(F.broadcast(slices), "file_id", "left")
-    return joined.withColumn("_slice", F.explode(F.sequence(F.lit(0), n - 1))).drop("_slices")
-
-
-def bound_cells(info: DataFrame, lines: DataFrame, fmt: ExportFormat, slices: DataFrame | None = None) -> DataFrame:
+def bound_cells(info: DataFrame, lines: DataFrame, fmt: ExportFormat) -> DataFrame:
     """Data lines of header-valid objects with the raw text of each required cell.
 
-    Output: ``file_id, _slice, line_no, account_id, object_key, created_at, name_day``
-    and one string column per required header, named by its cleaned name with a
-    ``_raw`` suffix.
+    Output: ``file_id, line_no, account_id, object_key, created_at, name_day`` and one
+    string column per required header, named by its cleaned name with a ``_raw`` suffix.
 
-    Lines are hash-partitioned by file and slice, the distribution the join with the
-    per-file table and the per-file time check both use. The parse therefore runs in
-    as many tasks as there are shuffle partitions even when the lines arrive in a few
-    large files. The per-file side is hashed into each partition (or broadcast when
-    adaptive execution finds it small); the lines are never the side that is copied.
+    The per-file side is hashed into each partition of the lines, or broadcast when
+    adaptive execution finds it small; the lines are never the side that is copied.
     """
-    slices = file_slices(lines) if slices is None else slices
     keep = ["file_id", "account_id", "object_key", "created_at", "name_day"] + [_pos(i) for i in range(len(fmt.headers))]
-    files = with_slices(info.where("header_ok").select(*keep), slices)
+    files = info.where("header_ok").select(*keep)
     body = lines.where(F.col("line_no") > 1).select("file_id", "line_no", "line")
-    n = F.col("_slices")
-    body = body.join(F.broadcast(slices), "file_id", "left").withColumn(
-        "_slice", F.when(n.isNotNull(), F.pmod(F.col("line_no"), n)).otherwise(F.lit(0))
-    ).drop("_slices")
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = body.repartition(partitions, "file_id", "_slice")
-    joined = parted.join(files.hint("shuffle_hash"), ["file_id", "_slice"]).withColumn("_cells", csv_cells(F.col("line")))
+    joined = body.join(files.hint("shuffle_hash"), "file_id").withColumn("_cells", csv_cells(F.col("line")))
     raw = {f"{c}_raw": bind_cell(F.col("_cells"), F.col(_pos(i))) for i, c in enumerate(fmt.columns)}
     return joined.select(
-        "file_id", "_slice", "line_no", "account_id", "object_key", "created_at", "name_day",
+        "file_id", "line_no", "account_id", "object_key", "created_at", "name_day",
         *[v.alias(k) for k, v in raw.items()],
     )
 
@@ -201,13 +165,11 @@ class ParsedExports:
     fmt: ExportFormat
     info: DataFrame
     rows: DataFrame
-    slices: DataFrame
 
     def _accepted_rows(self) -> DataFrame:
-        """Rows of files without offending time cells. The anti join runs on file and
-        slice, the distribution the rows already have, so the rows are not reshuffled."""
-        bad = with_slices(self.bad_time_files.select("file_id"), self.slices)
-        return self.rows.join(bad, ["file_id", "_slice"], "left_anti")
+        """Rows of files without offending time cells. The anti join runs on the file,
+        by which the rows are dealt already."""
+        return self.rows.join(self.bad_time_files.select("file_id"), "file_id", "left_anti")
 
     @property
     def bad_time_files(self) -> DataFrame:
@@ -243,7 +205,7 @@ class ParsedExports:
         """Typed rows of accepted files, with lineage columns ``file_id, line_no,
         object_key, created_at, name_day`` kept alongside the cleaned columns."""
         kept = self._accepted_rows()
-        return kept.drop("time_ok", "_slice", *[c for c in kept.columns if c.endswith("_raw")])
+        return kept.drop("time_ok", *[c for c in kept.columns if c.endswith("_raw")])
 
     @property
     def accepted_raw(self) -> DataFrame:
@@ -252,14 +214,11 @@ class ParsedExports:
         return kept.select("file_id", "line_no", "account_id", *[c for c in kept.columns if c.endswith("_raw")])
 
 
-def parse_exports(
-    objects: DataFrame, lines: DataFrame, fmt: ExportFormat, lines_per_slice: int = LINES_PER_SLICE
-) -> ParsedExports:
+def parse_exports(objects: DataFrame, lines: DataFrame, fmt: ExportFormat) -> ParsedExports:
     """Plans the cleaning of the given export objects of one format."""
-    info = header_info(objects, lines, fmt)
-    slices = file_slices(lines, lines_per_slice)
-    rows = type_cells(bound_cells(info, lines, fmt, slices), fmt)
-    return ParsedExports(fmt, info, rows, slices)
+    wanted = lines.join(objects.select("file_id"), "file_id", "left_semi")
+    info = header_info(objects, wanted, fmt)
+    return ParsedExports(fmt, info, type_cells(bound_cells(info, wanted, fmt), fmt))
 
 
 def parse_daily_exports(

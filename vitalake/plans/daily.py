@@ -24,6 +24,7 @@ from vitalake.sources import catalog
 from vitalake.sources.lake import (
     Zones,
     day_filter,
+    empty_days,
     partition_counts,
     read_zone,
     scan_day_partition,
@@ -74,6 +75,8 @@ def run_cleaned_days(
     for table, df in (("cleaned_health", health), ("cleaned_workouts", workouts)):
         df = df.checkpoint()
         write_cleaned(df, table_path(zones, table), mode)
+        if mode == "replace":
+            empty_days(df, table_path(zones, table), days)
         written[table] = df
     for table, source, curate in (
         ("curated_health", "cleaned_health", curate_health),
@@ -82,6 +85,8 @@ def run_cleaned_days(
         cleaned = scan_day_partition(spark, table_path(zones, source), table_schema(source), days)
         df = curate(cleaned, keys).checkpoint()
         write_curated(df, table_path(zones, table), mode)
+        if mode == "replace":
+            empty_days(df, table_path(zones, table), days)
         written[table] = df
     if database is not None:
         catalog.register_tables(spark, zones, database, replace=True)

@@ -3,7 +3,8 @@
 Writes are ``append`` (every run adds files, as the daily pipeline always did) or
 ``replace`` (dynamic partition overwrite: only the day partitions present in the
 output are replaced, every other partition is left alone). Callers restrict rows to
-the requested days before a replace so that a stray row cannot wipe a neighbouring day.
+the requested days before a replace so that a stray row cannot wipe a neighbouring day,
+and overwrite requested days that got no rows with ``empty_days``.
 """
 
 from __future__ import annotations
@@ -100,6 +101,17 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def empty_days(written: DataFrame, path: str, days: Iterable[date]) -> None:
+    """Overwrites the stored partitions of those ``days`` that ``written`` has no rows
+    for with an empty table, so that a replaced day never keeps rows of an earlier run."""
+    spark = written.sparkSession
+    present = {(r["year"], r["month"], r["day"]) for r in written.select(*PARTS).distinct().collect()}
+    for d in days:
+        folder = f"{path}/year={d.year}/month={d.month}/day={d.day}"
+        if (d.year, d.month, d.day) not in present and path_exists(spark, folder):
+            written.drop(*PARTS).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_cleaned(df: DataFrame, path: str, mode: str = "append") -> None:
     write_partitioned(df, path, mode)
 

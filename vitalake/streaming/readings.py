@@ -239,14 +239,13 @@ def hourly_metric_summary(stream: DataFrame, lateness: str = "2 hours", skew: st
     agg = distinct.groupBy("account_id", "metric", F.window("_event", "1 hour").alias("w")).agg(
         F.min(hour_start(F.col("start_utc"))).alias("window_start"),
         F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("qty").cast("decimal(38,18)")).alias("_sum"),
+        exact_sum(F.col("qty")).alias("qty_sum"),
         F.min("qty").alias("qty_min"),
         F.max("qty").alias("qty_max"),
     )
     return agg.select(
         "account_id", "metric", "window_start", "readings",
-        F.col("_sum").cast("double").alias("qty_sum"), "qty_min", "qty_max",
-        (F.col("_sum").cast("double") / F.col("readings")).alias("qty_avg"),
+        "qty_sum", "qty_min", "qty_max", (F.col("qty_sum") / F.col("readings")).alias("qty_avg"),
     )
 
 
