@@ -119,6 +119,32 @@ def test_hourly_summary_drops_late_readings(spark, work_dir):
     }
 
 
+def test_hourly_summary_does_not_depend_on_batches(spark, work_dir):
+    """Made-up readings, one of them dated 8 days ahead, split into batches in and out of
+    arrival order."""
+    rows = []
+    for i in range(20):
+        at = T0 + timedelta(minutes=50 * i)
+        rows.append((i, 0, at + timedelta(minutes=1), _payload(1 + i % 2, "heart_rate", at.strftime("%Y-%m-%dT%H:%M:%SZ"), 60 + i)))
+    ahead = T0 + timedelta(days=8)
+    rows.insert(3, (99, 0, rows[3][2], _payload(3, "heart_rate", ahead.strftime("%Y-%m-%dT%H:%M:%SZ"), 70)))
+    want = {}
+    for _, _, _, payload in rows:
+        body = json.loads(payload)
+        hour = datetime.strptime(body["start"][:13], "%Y-%m-%dT%H")
+        n, total = want.get((body["account_id"], hour), (0, 0))
+        want[(body["account_id"], hour)] = (n + 1, total + body["qty"])
+    for name, batches in {"one": [rows], "five": [rows[i : i + 5] for i in range(0, 21, 5)], "reversed": [rows[14:], rows[7:14], rows[:7]]}.items():
+        table = readings.HourlySummaryTable(spark, f"{work_dir}/{name}")
+        for i, batch in enumerate(batches):
+            table.add_batch(spark.createDataFrame(batch, schemas.STREAM_RECORDS), i)
+        table.add_batch(spark.createDataFrame(batches[-1], schemas.STREAM_RECORDS), len(batches) - 1)  # a retried batch
+        found = table.read().collect()
+        assert len(found) == len(want) and {(r.account_id, r.window_start): (r.readings, r.qty_sum) for r in found} == want, name
+        closed = {r.window_start for r in table.closed().collect()}
+        assert T0 in closed and ahead not in closed
+
+
 def _bag(df):
     from collections import Counter
 
@@ -133,7 +159,7 @@ def test_stream_jobs_equal_batch_results(spark, tables_small):
     batch_readings = readings.combine_increments(readings.batch_increment(records))
     cols = ["account_id", "metric", "start_utc", "qty", "payload", "first_arrived_at", "copies"]
     assert _bag(streams.stream_dedupe_redeliveries(spark, tables_small)) == _bag(batch_readings.select(*cols))
-    hourly = readings.hourly_metric_summary(records)
+    hourly = readings.summarize_hours(readings.in_time_readings(records))
     assert _bag(streams.stream_hourly_metric_summary(spark, tables_small)) == _bag(hourly)
     totals = readings.daily_totals(batch_readings).select("account_id", "day", "steps", "active_kj", "hr_min", "hr_max", "readings")
     assert _bag(streams.stream_daily_metric_totals(spark, tables_small)) == _bag(totals)

@@ -7,6 +7,8 @@ check restarts stop after the first part and resume from the same checkpoint.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,12 @@ from vitalake.sources.raw_zone import WORKOUTS
 from vitalake.streaming import ingest, landing, readings
 from vitalake.streaming.replay import file_stream, spool, spool_in_order
 
-STREAM_FILES = 2
+ROWS_PER_BATCH = 1_000_000
+
+
+def _spool(records: DataFrame, folder: str) -> None:
+    """Spools the records by arrival, in as many files as they fill, two at least."""
+    spool(records, folder, "arrived_at", max(2, math.ceil(records.count() / ROWS_PER_BATCH)))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +40,10 @@ def land_stream_records(spark: SparkSession, folder: str) -> DataFrame:
     mid = records.select(F.percentile_approx("arrived_at", 0.5, 1000).alias("m")).first()["m"]
     spool_dir, raw, ckpt = f"{work}/spool", f"{work}/raw", f"{work}/checkpoints/land"
     first = records.where(F.col("arrived_at") < F.lit(mid)) if mid is not None else records
-    spool(first, spool_dir, "arrived_at", STREAM_FILES)
+    _spool(first, spool_dir)
     landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), raw, ckpt, None).awaitTermination()
     if mid is not None:
-        spool(records.where(~(F.col("arrived_at") < F.lit(mid))), spool_dir, "arrived_at", STREAM_FILES)
+        _spool(records.where(~(F.col("arrived_at") < F.lit(mid))), spool_dir)
         landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), raw, ckpt, None).awaitTermination()
     return spark.read.parquet(f"{raw}/data").select("sequence_no", "shard", "arrived_at", "payload", "arrival_hour")
 
@@ -44,7 +51,7 @@ def land_stream_records(spark: SparkSession, folder: str) -> DataFrame:
 def route_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every record routed to data/ (valid readings) or errors/ (with the reason)."""
     work = new_work_folder(spark, "route_stream_rejects")
-    spool(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES)
+    _spool(_records(spark, folder), f"{work}/spool")
     stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
     for q in landing.route_rejects(stream, f"{work}/raw", f"{work}/checkpoints/route", None):
         q.awaitTermination()
@@ -56,7 +63,7 @@ def route_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store(spark: SparkSession, folder: str, job: str, totals: bool = False, latest: bool = False) -> readings.ReadingStore:
     work = new_work_folder(spark, job)
-    spool(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES)
+    _spool(_records(spark, folder), f"{work}/spool")
     store = readings.ReadingStore(spark, f"{work}/readings", daily_totals=totals, latest=latest)
     stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
     store.start(stream, f"{work}/checkpoints/readings", None).awaitTermination()
@@ -87,9 +94,9 @@ def stream_device_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time summary per account and metric, upserted batch by batch."""
+    """Hourly event-time summary per account and metric, appended as hours close."""
     work = new_work_folder(spark, "stream_hourly_metric_summary")
-    spool_in_order(_records(spark, folder), f"{work}/spool", "arrived_at", STREAM_FILES, 1)
+    _spool(_records(spark, folder), f"{work}/spool")
     table = readings.HourlySummaryTable(spark, f"{work}/hourly")
     stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
     table.start(stream, f"{work}/checkpoints/hourly", None).awaitTermination()

@@ -12,15 +12,16 @@ touched only: the daily totals of the touched local days (dynamic partition
 overwrite) and the latest reading of the touched account-metric pairs (a keyed
 merge into a small snapshot table).
 
-The hourly summary is a native event-time aggregation: readings are windowed by
-the UTC hour of their start and a reading counts when it first arrived at most two
-hours after its hour closed. The query runs in update mode; each batch's changed
-windows are upserted into a summary table partitioned by the window's day, so the
-table is complete when the input ends and a retried batch writes the same rows.
+The hourly summary groups readings by the UTC hour of their start; a reading counts
+when it first arrived at most two hours after its hour ended. Hours close by the clock
+of arrivals, never by the readings' own times, so one reading dated in the future closes
+nothing. Closed hours are appended to a table.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.functions import exact_sum
 from vitalake.sources.lake import path_exists
-from vitalake.streaming.records import hour_start, utc_instant, valid_readings
+from vitalake.streaming.records import hour_start, valid_readings
 
 READING_FIELDS = ("account_id", "metric", "start_utc", "qty", "device")
 
@@ -221,41 +222,25 @@ class ReadingStore:
         return writer.start()
 
 
-def hourly_metric_summary(stream: DataFrame, lateness: str = "2 hours", skew: str = "1 hour") -> DataFrame:
-    """Hourly event-time summary per account and metric of a stream of records.
+def in_time_readings(records: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Distinct readings that first arrived at most ``lateness`` after their hour ended,
+    with the hour's ``window_start`` and the time ``closes_at`` until which it takes more."""
+    hour = hour_start(F.col("start_utc"))
+    timed = valid_readings(records).withColumn("window_start", hour)
+    timed = timed.withColumn("closes_at", F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}"))
+    in_time = timed.where(F.col("arrived_at") <= F.col("closes_at"))
+    return in_time.groupBy("payload").agg(*[F.any_value(c).alias(c) for c in ("account_id", "metric", "qty", "window_start", "closes_at")])
 
-    A record counts only if it arrived at most ``lateness`` after its hour closed;
-    records of the same reading are then collapsed, so a reading counts when its
-    first arrival was in time. The watermark trails the latest start seen by the
-    window, ``lateness`` and ``skew`` (room for readings whose start lies ahead of the
-    arrival clock); closed windows are appended once it passes them.
-    """
-    valid = valid_readings(stream)
-    window_start = hour_start(F.col("start_utc"))
-    deadline = window_start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
-    in_time = valid.where(F.col("arrived_at") <= deadline).withColumn("_event", utc_instant(F.col("start_utc")))
-    wm = in_time.withWatermark("_event", _add_durations(lateness, skew, "1 hour"))
-    distinct = wm.dropDuplicates(["payload", "_event"])
-    agg = distinct.groupBy("account_id", "metric", F.window("_event", "1 hour").alias("w")).agg(
-        F.min(hour_start(F.col("start_utc"))).alias("window_start"),
+
+def summarize_hours(readings: DataFrame) -> DataFrame:
+    """Count, sum, least, greatest and mean value per account, metric and hour."""
+    agg = readings.groupBy("account_id", "metric", "window_start").agg(
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("qty")).alias("qty_sum"),
         F.min("qty").alias("qty_min"),
         F.max("qty").alias("qty_max"),
     )
-    return agg.select(
-        "account_id", "metric", "window_start", "readings",
-        "qty_sum", "qty_min", "qty_max", (F.col("qty_sum") / F.col("readings")).alias("qty_avg"),
-    )
-
-
-def _add_durations(*parts: str) -> str:
-    seconds = 0
-    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-    for p in parts:
-        n, unit = p.split()
-        seconds += int(n) * units[unit.rstrip("s")]
-    return f"{seconds} seconds"
+    return agg.withColumn("qty_avg", F.col("qty_sum") / F.col("readings"))
 
 
 def late_records(records: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -278,6 +263,21 @@ def approx_active_accounts_daily(records: DataFrame, files: DataFrame, rsd: floa
     return both.groupBy("day").agg(F.approx_count_distinct("account_id", rsd).alias("accounts"))
 
 
+_IN_TIME = T.StructType(
+    [
+        T.StructField("payload", T.StringType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("qty", T.DoubleType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("closes_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("closing_day", T.DateType()),
+    ]
+)
+
+_CLOCK = T.StructType([T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+
 HOURLY = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -288,7 +288,7 @@ HOURLY = T.StructType(
         T.StructField("qty_min", T.DoubleType()),
         T.StructField("qty_max", T.DoubleType()),
         T.StructField("qty_avg", T.DoubleType()),
-        T.StructField("window_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -296,39 +296,68 @@ _HOURLY_KEY = ["account_id", "metric", "window_start"]
 
 
 class HourlySummaryTable:
-    """The hourly summary kept as a table keyed by account, metric and window."""
+    """The hourly summary of a stream, appended to a table as hours close.
+
+    An hour closes when a record arrives after the last moment at which the hour takes
+    readings. Should a later batch still bring a record that had arrived before, the
+    hour is appended again and its newest row counts, so the split into batches does not
+    change the result. Every batch writes folders named by its id and reads those of
+    earlier ones, so a retried batch writes the same rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lateness: str = "2 hours"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.lateness = lateness
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        path = f"{self.path}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+    def _clock(self, before_batch: int | None = None) -> datetime | None:
+        """The latest arrival so far, or before a batch."""
+        clocks = self._read("clock", _CLOCK)
+        if before_batch is not None:
+            clocks = clocks.where(F.col("batch_id") < before_batch)
+        return clocks.agg(F.max("arrived_at")).first()[0]
+
+    def add_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Stores the batch's readings and appends the hours that its arrivals close."""
+        readings = in_time_readings(records, self.lateness).withColumn("closing_day", F.to_date("closes_at"))
+        readings.write.mode("overwrite").partitionBy("closing_day").parquet(f"{self.path}/readings/batch_id={batch_id}")
+        records.agg(F.max("arrived_at").alias("arrived_at")).write.mode("overwrite").parquet(f"{self.path}/clock/batch_id={batch_id}")
+        before, now = self._clock(batch_id), self._clock(batch_id + 1)
+        if now is None:
+            return
+        known = self._read("readings", _IN_TIME).where(F.col("batch_id") <= batch_id)
+        closing = known.where((F.col("closes_at") < F.lit(now)) & (F.col("closing_day") <= F.lit(now.date())))
+        if before is not None:
+            late = known.where((F.col("batch_id") == batch_id) & (F.col("closes_at") < F.lit(before)))
+            again = closing.where(F.col("closes_at") < F.lit(before)).join(
+                late.select("closing_day", *_HOURLY_KEY).distinct(), ["closing_day", *_HOURLY_KEY], "left_semi"
+            )
+            closing = closing.where((F.col("closes_at") >= F.lit(before)) & (F.col("closing_day") >= F.lit(before.date())))
+            closing = closing.unionByName(again.select(*closing.columns))
+        summarize_hours(closing.dropDuplicates(["payload"])).write.mode("overwrite").parquet(f"{self.path}/closed/batch_id={batch_id}")
+
+    def closed(self) -> DataFrame:
+        """The hours that have closed."""
+        values = [f.name for f in HOURLY.fields if f.name not in (*_HOURLY_KEY, "batch_id")]
+        newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+        return self._read("closed", HOURLY).groupBy(*_HOURLY_KEY).agg(newest).select(*_HOURLY_KEY, "_row.*")
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], HOURLY).drop("window_day")
-        t = self.spark.read.schema(HOURLY).option("basePath", self.path).parquet(self.path)
-        return t.drop("window_day")
-
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Replaces the rows of the changed windows; other windows stay as they are."""
-        changed = changed.withColumn("window_day", F.to_date("window_start"))
-        days = changed.select("window_day").distinct()
-        cols = [f.name for f in HOURLY.fields]
-        if path_exists(self.spark, self.path):
-            old = self.spark.read.schema(HOURLY).option("basePath", self.path).parquet(self.path)
-            kept = old.join(days, "window_day", "left_semi").join(changed.select(*_HOURLY_KEY), _HOURLY_KEY, "left_anti")
-            rows = kept.select(*cols).unionByName(changed.select(*cols))
-        else:
-            rows = changed.select(*cols)
-        staged = f"{self.path}-staging/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
-        staged_rows = self.spark.read.schema(HOURLY).parquet(staged)
-        staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(self.path)
-
-    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = "120 seconds",
-              lateness: str = "2 hours", skew: str = "1 hour") -> StreamingQuery:
-        summary = hourly_metric_summary(stream, lateness, skew)
-        writer = summary.writeStream.outputMode("update").foreachBatch(lambda df, bid: self.upsert(df, bid))
-        writer = writer.option("checkpointLocation", checkpoint)
+        """All hours: the closed ones, and those still open with their readings so far."""
+        now = self._clock()
+        if now is None:
+            return self.closed()
+        still_open = (F.col("closes_at") >= F.lit(now)) & (F.col("closing_day") >= F.lit(now.date()))
+        return self.closed().unionByName(summarize_hours(self._read("readings", _IN_TIME).where(still_open).dropDuplicates(["payload"])))
+
+    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = "120 seconds") -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(lambda df, bid: self.add_batch(df, bid)).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
         return writer.start()
 

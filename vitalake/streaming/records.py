@@ -87,10 +87,3 @@ def valid_readings(records: DataFrame) -> DataFrame:
 def hour_start(ts: Column) -> Column:
     """The start of the hour containing ``ts`` (no time zone involved)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
-def utc_instant(ts: Column) -> Column:
-    """A UTC wall clock (``TIMESTAMP_NTZ``) as the instant it names (``TIMESTAMP``),
-    without consulting the session time zone; event-time watermarks need instants."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
