@@ -100,3 +100,12 @@ def test_streaks_top_sessions_and_efficiency(spark):
     valid = [r for r in walk if r[3] != "24:00:00"]
     secs = sum(int(r[3][3:5]) * 60 for r in valid)
     assert eff["Walk"].kcal_per_hour == r2(sum(r[4] for r in valid) / secs * 3600)
+
+
+def test_heart_rate_zones(spark):
+    """Made-up sessions at and between the bounds, without a heart rate and without a valid duration."""
+    rates = [99.9, 100.0, 120.0, 139.0, 160.0, None]
+    rows = [(1, datetime(2025, 3, 9, 12), str(i), "x" if r == 160.0 else "00:10:00", 1.0, 1.0, 1.0, r, 1.0, 1.0) for i, r in enumerate(rates)]
+    got = {(r.week_start, r.zone): (r.sessions, r.minutes) for r in activity.workout_heart_rate_zones(spark.createDataFrame(rows, SESSIONS)).collect()}
+    monday = date(2025, 3, 3)
+    assert got == {(monday, 0): (1, 10.0), (monday, 1): (1, 10.0), (monday, 2): (2, 20.0), (monday, 4): (1, None), (monday, -1): (1, 10.0)}

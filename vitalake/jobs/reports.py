@@ -248,6 +248,11 @@ def monthly_workout_summary(spark: SparkSession, folder: str) -> DataFrame:
     return activity.monthly_workout_summary(_sessions(spark, folder))
 
 
+def workout_heart_rate_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, week and heart-rate zone: sessions and minutes, to show how hard accounts train."""
+    return activity.workout_heart_rate_zones(_sessions(spark, folder))
+
+
 def workout_type_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and workout type: sessions, active accounts, mean minutes and intensity."""
     return activity.workout_type_monthly_trend(_sessions(spark, folder))

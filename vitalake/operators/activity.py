@@ -112,6 +112,16 @@ def monthly_workout_summary(sessions: DataFrame) -> DataFrame:
     return _period_summary(sessions, month_start(_c("start")), "month")
 
 
+def workout_heart_rate_zones(sessions: DataFrame, bounds: tuple[float, ...] = (100, 120, 140, 160)) -> DataFrame:
+    """Sessions and minutes per account, week and heart-rate zone. The zone is how many of
+    ``bounds`` the average heart rate reaches, -1 for sessions without one."""
+    reached = sum(((_c("avg_heart_rate_bpm") >= b).cast("int") for b in bounds), F.lit(0))
+    zone = F.when(_c("avg_heart_rate_bpm").isNull(), F.lit(-1)).otherwise(reached)
+    return _with_seconds(sessions).groupBy("account_id", week_start(_c("start")).alias("week_start"), zone.alias("zone")).agg(
+        F.count(F.lit(1)).alias("sessions"), r2(F.sum("_secs") / 60.0).alias("minutes")
+    )
+
+
 def workout_type_monthly_trend(sessions: DataFrame) -> DataFrame:
     s = _with_seconds(sessions)
     agg = s.groupBy(month_start(_c("start")).alias("month"), "workout_type").agg(
