@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.jobs.common import RawTables
+from vitalake.jobs.runs import build_curated_lake
 from vitalake.operators import activity, merge, quality, uploads
-from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import FORMATS, parse_daily_exports
+from vitalake.plans.audit import zone_row_counts
 from vitalake.session import new_work_folder
+from vitalake.sources.lake import Zones
 from vitalake.sources.raw_zone import HEALTH, WORKOUTS
 
 
@@ -120,33 +122,12 @@ def workout_type_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per day in the cleaned and curated zones of both datasets; the job fails
-    when a pair that must be equal differs."""
+    """Stores both zones of every export, then counts the stored rows per day; reading
+    the result fails when a pair of counts that must be equal differs."""
     raw = RawTables(spark, folder)
-    health = parse_daily_exports(raw.files, raw.lines, HEALTH).cleaned.select("account_id", *FORMATS[HEALTH].columns, "year", "month", "day")
-    sessions = parse_daily_exports(raw.files, raw.lines, WORKOUTS).cleaned.select("account_id", *FORMATS[WORKOUTS].columns, "year", "month", "day")
-    day = F.make_date("year", "month", "day").alias("day")
-    ch = health.where(F.col("date").isNotNull()).groupBy(day).agg(F.count(F.lit(1)).alias("cleaned_health"))
-    cu = curate_health(health).groupBy(day).agg(F.count(F.lit(1)).alias("curated_health"))
-    cs = sessions.where(F.col("start").isNotNull()).groupBy(day).agg(
-        F.count(F.lit(1)).alias("cleaned_sessions"), F.count("workout_type").alias("typed_sessions")
-    )
-    cw = curate_workouts(sessions).groupBy(day).agg(
-        F.count(F.lit(1)).alias("curated_groups"), F.sum("quantidade_no_dia").alias("session_total")
-    )
-    j = ch.join(cu, "day", "full").join(cs, "day", "full").join(cw, "day", "full")
-    z = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
-         ("cleaned_health", "curated_health", "cleaned_sessions", "typed_sessions", "curated_groups", "session_total")}
-
-    def checked(a: str, b: str) -> F.Column:
-        msg = F.concat(F.lit(f"{a} differs from {b} on "), F.col("day").cast("string"))
-        return F.when(z[a] == z[b], z[a]).otherwise(F.raise_error(msg).cast("bigint"))
-
-    return j.select(
-        "day", z["cleaned_health"].alias("cleaned_health"), checked("curated_health", "cleaned_health").alias("curated_health"),
-        z["cleaned_sessions"].alias("cleaned_sessions"), z["typed_sessions"].alias("typed_sessions"),
-        z["curated_groups"].alias("curated_groups"), checked("session_total", "typed_sessions").alias("session_total"),
-    )
+    zones = Zones(new_work_folder(spark, "zone_row_count_audit"))
+    build_curated_lake(spark, raw.files, raw.lines, zones)
+    return zone_row_counts(spark, zones)
 
 
 # Upload reports --------------------------------------------------------------------
