@@ -10,8 +10,8 @@ from vitalake.operators.curate import curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.sources.lake import Zones, read_zone
 from vitalake.sources.raw_zone import WORKOUTS
-from vitalake.streaming.ingest import ExportIngest, lines_by_upload_day
-from vitalake.streaming.replay import file_stream, spool_in_order
+from vitalake.streaming.ingest import ExportIngest
+from vitalake.streaming.replay import file_stream, spool
 
 LATER = WORKOUTS_CSV.replace("Yoga", "Pilates")
 OTHER = "raw/2/Workouts-20250131_000000-20250131_235959.csv"
@@ -29,11 +29,9 @@ def _objects():
     ]
 
 
-def _ingest(spark, work_dir, files, lines):
-    lines_path = f"{work_dir}/lines"
-    lines_by_upload_day(files, lines).write.partitionBy("upload_day").parquet(lines_path)
+def _ingest(spark, work_dir, lines):
     zones = Zones(f"{work_dir}/lake")
-    return zones, ExportIngest(spark, zones, spark.read.parquet(lines_path))
+    return zones, ExportIngest(spark, zones, lines)
 
 
 def _run(spark, work_dir, ing):
@@ -47,12 +45,12 @@ def _rows(df):
 
 def test_ingest_keeps_first_versions_and_resumes(spark, work_dir):
     files, lines = raw_tables(spark, _objects())
-    zones, ing = _ingest(spark, work_dir, files, lines)
+    zones, ing = _ingest(spark, work_dir, lines)
     cutoff = F.lit("2025-02-01 00:00:00").cast("timestamp_ntz")
-    spool_in_order(files.where(F.col("created_at") < cutoff), f"{work_dir}/listing", "created_at", 2, 1)
+    spool(files.where(F.col("created_at") < cutoff), f"{work_dir}/listing", "created_at", 2)
     _run(spark, work_dir, ing)
     last = ing.ingested_keys().agg(F.max("batch_id")).first()[0]
-    spool_in_order(files.where(F.col("created_at") >= cutoff), f"{work_dir}/listing", "created_at", 2, 1)
+    spool(files.where(F.col("created_at") >= cutoff), f"{work_dir}/listing", "created_at", 2)
     _run(spark, work_dir, ing)
 
     first_versions = files.where(F.col("file_id") != 12)
@@ -63,3 +61,16 @@ def test_ingest_keeps_first_versions_and_resumes(spark, work_dir):
     later = clean_exports(files.where(F.col("file_id") == 13), lines, WORKOUTS, current=False)
     assert _rows(added) == _rows(later)
     assert ing.ingested_keys().groupBy("object_key").count().where("count > 1").count() == 0
+
+
+def test_earlier_version_in_a_later_batch_takes_over(spark, work_dir):
+    # The re-upload moves every session to February, a day that no other object has.
+    moved = LATER.replace("2025-01-30", "2025-02-10").replace("2025-01-31", "2025-02-11")
+    objects = [(12, 1, WORKOUTS_KEY, "2025-02-03 09:00:00", moved), (11, 1, WORKOUTS_KEY, "2025-01-31 02:05:00", WORKOUTS_CSV)]
+    files, lines = raw_tables(spark, objects)
+    zones, ing = _ingest(spark, work_dir, lines)
+    for batch_id, file_id in enumerate((12, 11, 12)):
+        ing.add_batch(files.where(F.col("file_id") == file_id), batch_id)
+    rows = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
+    counts = {(r["month"], r["day"], r["tipo_de_exercicio"]): r["quantidade_no_dia"] for r in rows.collect()}
+    assert counts == {(1, 30, "Run"): 2, (1, 30, "Walk"): 2, (1, 30, "Yoga"): 1, (1, 31, "Run"): 1}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalake import schemas
 from vitalake.streaming import landing, readings
 from vitalake.streaming.records import parse_records
-from vitalake.streaming.replay import file_stream, spool, spool_in_order
+from vitalake.streaming.replay import file_stream, spool
 
 T0 = datetime(2025, 3, 1, 10, 0, 0)
 
@@ -87,7 +87,7 @@ def test_routes_partition_every_record(spark, work_dir):
 
 
 def _run_store(spark, work_dir):
-    spool_in_order(_df(spark), f"{work_dir}/spool", "arrived_at", chunks=3, files_per_chunk=1)
+    spool(_df(spark), f"{work_dir}/spool", "arrived_at", 3)
     store = readings.ReadingStore(spark, f"{work_dir}/readings")
     store.start(file_stream(spark, f"{work_dir}/spool", schemas.STREAM_RECORDS, 1), f"{work_dir}/ck", None).awaitTermination()
     return store
@@ -108,7 +108,7 @@ def test_reading_store_matches_direct_aggregation(spark, work_dir):
 
 
 def test_hourly_summary_drops_late_readings(spark, work_dir):
-    spool_in_order(_df(spark), f"{work_dir}/spool", "arrived_at", chunks=3, files_per_chunk=1)
+    spool(_df(spark), f"{work_dir}/spool", "arrived_at", 3)
     table = readings.HourlySummaryTable(spark, f"{work_dir}/hourly")
     table.start(file_stream(spark, f"{work_dir}/spool", schemas.STREAM_RECORDS, 1), f"{work_dir}/ck", None).awaitTermination()
     got = {(r.account_id, r.metric, r.window_start): (r.readings, r.qty_sum) for r in table.read().collect()}

@@ -18,7 +18,7 @@ from vitalake.session import new_work_folder
 from vitalake.sources.lake import Zones, read_zone
 from vitalake.sources.raw_zone import WORKOUTS
 from vitalake.streaming import ingest, landing, readings
-from vitalake.streaming.replay import file_stream, spool, spool_in_order
+from vitalake.streaming.replay import file_stream, spool
 
 ROWS_PER_BATCH = 1_000_000
 
@@ -114,44 +114,40 @@ def approx_active_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return readings.approx_active_accounts_daily(_records(spark, folder), raw.files)
 
 
-INGEST_CHUNKS = 2
-FILES_PER_CHUNK = 2
+OBJECTS_PER_BATCH = 100_000
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
-def _ingest(spark: SparkSession, folder: str, job: str):
-    raw = RawTables(spark, folder)
-    work = new_work_folder(spark, job)
-    lines_path = f"{work}/raw_lines"
-    layout = ingest.lines_by_upload_day(raw.files, raw.lines).hint("rebalance", "upload_day")
-    layout.write.partitionBy("upload_day").parquet(lines_path)
-    zones = Zones(f"{work}/lake")
-    return raw, work, zones, ingest.ExportIngest(spark, zones, spark.read.parquet(lines_path))
+class _Arrivals:
+    """The stored listing replayed to an ingest, part by part."""
 
+    def __init__(self, spark: SparkSession, folder: str, job: str):
+        raw = RawTables(spark, folder)
+        self.spark, self.files, self.work = spark, raw.files, new_work_folder(spark, job)
+        self.zones = Zones(f"{self.work}/lake")
+        self.ingest = ingest.ExportIngest(spark, self.zones, raw.lines)
 
-def _run_ingest(spark: SparkSession, work: str, ing: "ingest.ExportIngest") -> None:
-    stream = file_stream(spark, f"{work}/listing", schemas.EXPORT_FILES, FILES_PER_CHUNK)
-    ing.start(stream, f"{work}/checkpoints/ingest", None).awaitTermination()
+    def arrive(self, files: DataFrame) -> None:
+        """Lists ``files`` by upload time and ingests them from the checkpoint on."""
+        spool(files, f"{self.work}/listing", "created_at", max(2, math.ceil(files.count() / OBJECTS_PER_BATCH)))
+        stream = file_stream(self.spark, f"{self.work}/listing", schemas.EXPORT_FILES, 1)
+        self.ingest.start(stream, f"{self.work}/checkpoints/ingest", None).awaitTermination()
 
 
 def ingest_new_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The curated Workouts table after ingesting the whole listing as a stream."""
-    raw, work, zones, ing = _ingest(spark, folder, "ingest_new_exports")
-    spool_in_order(raw.files, f"{work}/listing", "created_at", INGEST_CHUNKS, FILES_PER_CHUNK)
-    _run_ingest(spark, work, ing)
-    return read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
+    arrivals = _Arrivals(spark, folder, "ingest_new_exports")
+    arrivals.arrive(arrivals.files)
+    return read_zone(spark, arrivals.zones.curated_workouts, schemas.CURATED_WORKOUTS)
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Ingests objects uploaded before ``cutoff``, stops, resumes from the checkpoint
     with every object, and returns the cleaned sessions the resumed run added."""
-    raw, work, zones, ing = _ingest(spark, folder, "resume_ingest_after_stop")
-    t = F.lit(cutoff).cast("timestamp_ntz")
-    spool_in_order(raw.files.where(F.col("created_at") < t), f"{work}/listing", "created_at", INGEST_CHUNKS, FILES_PER_CHUNK)
-    _run_ingest(spark, work, ing)
-    done = ing.ingested_keys().agg(F.max("batch_id")).first()[0]
-    last = -1 if done is None else int(done)
-    spool_in_order(raw.files.where(~(F.col("created_at") < t)), f"{work}/listing", "created_at", INGEST_CHUNKS, FILES_PER_CHUNK)
-    _run_ingest(spark, work, ing)
-    added = ing.cleaned(WORKOUTS).where(F.col("batch_id") > last).drop("batch_id")
-    return added
+    arrivals = _Arrivals(spark, folder, "resume_ingest_after_stop")
+    before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
+    arrivals.arrive(arrivals.files.where(before))
+    done = arrivals.ingest.ingested_keys().agg(F.max("batch_id")).first()[0]
+    arrivals.arrive(arrivals.files.where(~before))
+    added = F.col("batch_id") > (-1 if done is None else int(done))
+    return arrivals.ingest.cleaned(WORKOUTS).where(added).drop("batch_id")

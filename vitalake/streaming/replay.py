@@ -9,7 +9,6 @@ after a stop) adds new files that only the next run of the stream picks up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,22 +26,3 @@ def file_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def spool_in_order(df: DataFrame, folder: str, order_col: str, chunks: int = 4, files_per_chunk: int = 2) -> None:
-    """Appends ``df`` to ``folder`` in ``chunks`` consecutive writes of increasing
-    ``order_col`` ranges, each of ``files_per_chunk`` files. A file source takes files
-    oldest first, so with ``maxFilesPerTrigger=files_per_chunk`` every micro-batch is
-    one chunk and batches follow ``order_col``."""
-    key = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(order_col))
-    keyed = df.withColumn("_k", key)
-    bounds = keyed.approxQuantile("_k", [i / chunks for i in range(1, chunks)], 0.001) if chunks > 1 else []
-    edges = [None, *sorted(set(bounds)), None]
-    for lo, hi in zip(edges, edges[1:]):
-        part = keyed
-        if lo is not None:
-            part = part.where(F.col("_k") >= F.lit(int(lo)))
-        if hi is not None:
-            part = part.where(F.col("_k") < F.lit(int(hi)))
-        part = part.drop("_k").repartitionByRange(files_per_chunk, order_col)
-        part.write.mode("append").parquet(folder)
