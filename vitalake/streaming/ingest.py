@@ -99,7 +99,7 @@ class ExportIngest:
             "object_key", "version.file_id", "version.created_at",
             F.col("known.file_id").alias("replaced_file_id"), F.col("known.batch_id").alias("replaced_batch_id"), "name_day",
         )
-        new.write.mode("overwrite").partitionBy("name_day").parquet(f"{self.keys_path}/batch_id={batch_id}")
+        new.hint("rebalance", "name_day").write.mode("overwrite").partitionBy("name_day").parquet(f"{self.keys_path}/batch_id={batch_id}")
         one_batch = T.StructType([f for f in _KEYS.fields if f.name != "batch_id"])
         mine = self.spark.read.schema(one_batch).parquet(f"{self.keys_path}/batch_id={batch_id}")
         objects = exports.join(mine.select("file_id"), "file_id", "left_semi")
@@ -113,7 +113,7 @@ class ExportIngest:
             fmt = FORMATS[dataset]
             picked = objects.where(F.col("dataset") == dataset).select("file_id", "account_id", "object_key", "created_at", "name_day")
             rows = parse_exports(picked, lines, fmt).cleaned.select("file_id", *cleaned_columns(fmt))
-            rows.write.mode("overwrite").partitionBy(*PARTS).parquet(f"{self.cleaned_path(dataset)}/batch_id={batch_id}")
+            rows.hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(f"{self.cleaned_path(dataset)}/batch_id={batch_id}")
             written = self._stored(dataset).where(F.col("batch_id") == batch_id)
             withdrawn = self._stored(dataset).join(replaced, ["batch_id", "file_id"], "left_semi")
             days = written.select(*PARTS).union(withdrawn.select(*PARTS)).where(F.col("year").isNotNull()).distinct()
