@@ -194,6 +194,19 @@ def test_main_text():
     assert extraction.main_text("plain") == "plain"
 
 
+LONG = "A sentence of the article, with a comma, and some more words to read. "
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>Headline</h1><div class=lead>The lead.</div><div class=text><p>{LONG * 5}</p><p>{LONG * 4}</p></div></article>",
+    f"<div><h1>Headline</h1><div>The lead.</div><div><p>{LONG * 5}</p><p>{LONG * 4}</p></div></div>",
+    f"<article><header class=entry-header><h1>Headline</h1></header><section><p>The lead.<p>{LONG * 5}</section><section><p>{LONG * 4}</section></article>",
+])
+def test_main_text_has_all_parts_of_an_article(page):
+    menu, footer = "<nav><a href=/>Home</a></nav>", "<footer>Imprint, contact.</footer>"
+    assert extraction.main_text(f"<body>{menu}{page}{footer}</body>") == f"Headline The lead. {LONG * 9}".strip()
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = {

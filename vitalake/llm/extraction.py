@@ -2,9 +2,9 @@
 
 Text of one kind shares its path of tags from the root: paragraphs of an article, links
 of a menu. For every path, the average length of its texts and the punctuation marks in
-them are taken, smoothed along the page and multiplied. Paths that score above the
-page's average point to the element that holds the article, of which all text but known
-side matter is returned.
+them are taken, smoothed along the page and multiplied. The text on paths that score
+above the page's average, with its headline, spans the article: all text under its common
+ancestor but side matter is returned.
 """
 
 from __future__ import annotations
@@ -40,41 +40,58 @@ SIDE_NAMES = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟]")
-MOST = 0.6
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "side", "weight")
+    __slots__ = ("tag", "parent", "path", "marks")
 
-    def __init__(self, tag: str, parent: "Element | None", side: bool):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: "Element | None", marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.marks = tag, parent, marks
         self.path = f"{parent.path}/{tag}" if parent else tag
-        self.side = side or (parent is not None and parent.side)
-        self.weight = 0.0
+
+    def line(self) -> Iterator["Element"]:
+        """The element and all it stands in, from the inside out."""
+        e = self
+        while e:
+            yield e
+            e = e.parent
 
 
-def is_side(tag: str, attributes: str, stack: list[Element]) -> bool:
-    if tag in SIDE_TAGS or (tag == "header" and not any(e.tag in ("article", "main") for e in stack)):
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(SIDE_NAMES.search(" ".join(filter(None, m))) for m in NAMES.findall(attributes))
+def side_marks(tag: str, attributes: str, stack: list[Element]) -> frozenset[str]:
+    """What hints that an element is side matter: its tag and parts of its names."""
+    in_article = any(e.tag in ("article", "main") for e in stack)
+    marks = {tag} if tag in SIDE_TAGS or (tag == "header" and not in_article) else set()
+    if attributes and tag not in ("html", "body", "article", "main"):
+        for names in NAMES.findall(attributes):
+            marks.update(m.strip(" \t\r\n_-").lower() for m in SIDE_NAMES.findall(" ".join(filter(None, names))))
+        if in_article:
+            marks.discard("header")  # an article's own header has its headline
+    return frozenset(marks)
 
 
-def text_blocks(page: str) -> list[tuple[Element, str]]:
-    """The texts between block tags in page order, with the element they stand in."""
-    stack, blocks, text, at = [Element("", None, False)], [], [], 0
+def text_blocks(page: str) -> list[tuple[Element, str, int]]:
+    """The texts between block tags in page order, with the element they stand in and
+    the number of characters outside links."""
+    stack, blocks, text, at, plain = [Element("", None)], [], [], 0, 0
+
+    def add(part: str) -> None:
+        nonlocal plain
+        text.append(html.unescape(part))
+        if not any(e.tag == "a" for e in stack):
+            plain += len(part.strip())
 
     def close_block() -> None:
+        nonlocal plain
         joined = SPACE.sub(" ", "".join(text)).strip(" ")
         if joined:
             holder = next(e for e in reversed(stack) if e.tag not in INLINE)
-            blocks.append((holder, joined))
+            blocks.append((holder, joined, min(plain, len(joined))))
         text.clear()
+        plain = 0
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            text.append(html.unescape(page[at : m.start()]))
+            add(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "br":
@@ -91,8 +108,8 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
             if tag not in INLINE and any(e.tag == "p" for e in stack):  # a block ends an open paragraph
                 while stack.pop().tag != "p":
                     pass
-            stack.append(Element(tag, stack[-1], is_side(tag, m["attributes"], stack)))
-    text.append(html.unescape(page[at:]))
+            stack.append(Element(tag, stack[-1], side_marks(tag, m["attributes"] or "", stack)))
+    add(page[at:])
     close_block()
     return blocks
 
@@ -102,44 +119,53 @@ def smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def main_text(page: str) -> str:
-    """The article's blocks joined by one space; empty if the page has no text."""
-    blocks = [(e, t) for e, t in text_blocks(page) if not e.side]
-    if not blocks:
-        return ""
+def running_text(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks on tag paths that score at least the average of all blocks."""
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for e, t in blocks:
+    for e, t, _ in blocks:
         path = sums[e.path]
         path[0] += 1
         path[1] += len(t)
         path[2] += len(PUNCTUATION.findall(t))
-    lengths = smoothed([sums[e.path][1] / sums[e.path][0] for e, _ in blocks])
-    marks = smoothed([sums[e.path][2] / sums[e.path][0] for e, _ in blocks])
+    lengths = smoothed([sums[e.path][1] / sums[e.path][0] for e, _, _ in blocks])
+    marks = smoothed([sums[e.path][2] / sums[e.path][0] for e, _, _ in blocks])
     scores = [n * (1 + p) for n, p in zip(lengths, marks)]
-    mean = sum(scores) / len(scores)
-    total = 0.0
-    for (e, t), score in zip(blocks, scores):
-        if score >= mean * 0.999:
-            total += len(t)
-            holder = e
-            while holder:
-                holder.weight += len(t)
-                holder = holder.parent
-    # the innermost part of the page that has most of the chosen text
-    chosen, size = None, None
-    for e, _ in blocks:
-        while e and (e.tag in TEXT_LEVEL or e.weight < MOST * total):
-            e = e.parent
-        depth = e.path.count("/") if e else -1
-        if e and (size is None or depth > size):
-            chosen, size = e, depth
+    by_path: dict[str, float] = defaultdict(float)
+    for (e, _, _), score in zip(blocks, scores):
+        by_path[e.path] += score / sums[e.path][0]
+    least = 0.999 * sum(scores) / len(scores)
+    return [b for b in blocks if by_path[b[0].path] >= least]
+
+
+def article_root(blocks: list[tuple[Element, str, int]]) -> Element:
+    """The innermost part of the page that has all running text and its headline."""
+
+    def common(a: Element, b: Element) -> Element:
+        around = set(a.line())
+        return next(e for e in b.line() if e in around)
+
+    running = running_text(blocks)
+    root = running[0][0]
+    for e in {id(e): e for e, _, _ in running}.values():
+        root = common(root, e)
+    root = next(e for e in root.line() if e.tag not in TEXT_LEVEL)
+    root = next((e for e in root.line() if e.tag in ("article", "main")), root)
+    headings = [e for e, _, _ in blocks if e.tag in ("h1", "h2")]
+    if root.tag == "article" and any(root in e.line() for e in headings):
+        return root
+    before = blocks[: blocks.index(running[0])]
+    headline = next((e for e, _, _ in reversed(before) if e.tag == "h1"), root)
+    return common(root, headline)
 
-    def inside(e: Element | None) -> bool:
-        while e and e is not chosen:
-            e = e.parent
-        return e is chosen
 
-    return " ".join(t for e, t in blocks if inside(e))
+def main_text(page: str) -> str:
+    """The article's blocks joined by one space; empty if the page has no text."""
+    blocks = text_blocks(page)
+    blocks = [b for b in blocks if not any(e.marks for e in b[0].line())]
+    if not blocks:
+        return ""
+    root = article_root(blocks)
+    return " ".join(t for e, t, _ in blocks if root in e.line())
 
 
 def extracted_text(column: str = "html") -> Column:
