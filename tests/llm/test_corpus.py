@@ -207,6 +207,20 @@ def test_main_text_has_all_parts_of_an_article(page):
     assert extraction.main_text(f"<body>{menu}{page}{footer}</body>") == f"Headline The lead. {LONG * 9}".strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<form>{menu}<div><p>{text}</p><p>{text}</p></div>{side}</form>",
+    "{menu}<div class='content has-sidebar'><p>{text}</p><p>{text}</p>{side}</div>",
+    "{menu}<div><div class=elementor-widget><p>{text}</p></div><div class=elementor-widget><p>{text}</p></div></div>{side}",
+])
+def test_names_of_side_matter_do_not_drop_the_article(page):
+    menu, side = "<nav><a href=/>Home</a></nav>", "<div class=sidebar><p>Also read this.</p></div>"
+    assert extraction.main_text(page.format(menu=menu, side=side, text=LONG * 5)) == f"{LONG * 5}{LONG * 5}".strip()
+
+
+def test_short_article_stays_without_a_long_footer():
+    assert extraction.main_text(f"<article><h1>Short.</h1><p>One line.</p></article><footer>{LONG * 3}</footer>") == "Short. One line."
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = {

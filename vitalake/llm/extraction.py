@@ -5,6 +5,9 @@ of a menu. For every path, the average length of its texts and the punctuation m
 them are taken, smoothed along the page and multiplied. The text on paths that score
 above the page's average, with its headline, spans the article: all text under its common
 ancestor but side matter is returned.
+
+Tags and class names only hint at side matter. A hint that would take away most of the
+page's running text, such as a form around the whole page, does not count.
 """
 
 from __future__ import annotations
@@ -137,6 +140,35 @@ def running_text(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element,
     return [b for b in blocks if by_path[b[0].path] >= least]
 
 
+def drop_wrong_marks(blocks: list[tuple[Element, str, int]]) -> None:
+    """Take the marks off elements that hold most of the running text outside links,
+    each alone or all with the same marks together. An article or main element that
+    stands in no marked one settles where the running text is, however short it is."""
+
+    def in_open_article(e: Element) -> bool:
+        line = list(e.line())
+        return any(a.tag in ("article", "main") and not any(o.marks for o in line[i:]) for i, a in enumerate(line))
+
+    blocks = [b for b in blocks if in_open_article(b[0])] or blocks
+    running = [(e, plain) for e, _, plain in running_text(blocks) if plain]
+    half = sum(plain for _, plain in running) / 2
+    alone: dict[Element, int] = defaultdict(int)
+    for e, plain in running:
+        for holder in e.line():
+            if holder.marks:
+                alone[holder] += plain
+    for holder, plain in alone.items():
+        if plain > half:
+            holder.marks = frozenset()
+    together: dict[frozenset[str], int] = defaultdict(int)
+    for e, plain in running:
+        for marks in {holder.marks for holder in e.line() if holder.marks}:
+            together[marks] += plain
+    for holder in alone:
+        if together.get(holder.marks, 0) > half:
+            holder.marks = frozenset()
+
+
 def article_root(blocks: list[tuple[Element, str, int]]) -> Element:
     """The innermost part of the page that has all running text and its headline."""
 
@@ -161,6 +193,8 @@ def article_root(blocks: list[tuple[Element, str, int]]) -> Element:
 def main_text(page: str) -> str:
     """The article's blocks joined by one space; empty if the page has no text."""
     blocks = text_blocks(page)
+    if blocks:
+        drop_wrong_marks(blocks)
     blocks = [b for b in blocks if not any(e.marks for e in b[0].line())]
     if not blocks:
         return ""
