@@ -163,6 +163,16 @@ def test_mixing_meets_targets(texts, docs):
     assert mixing.take_mix(docs).columns == docs.columns
 
 
+def test_mixing_serves_the_queue_behind_a_long_document(spark):
+    """Both sources should send 1200 words; wherever the long document stands, short ones fill the rest."""
+    for long_id in (1000, 1001, 1002, 1003):
+        rows = [(i, "a", "w " * 10) for i in range(90)] + [(long_id, "a", "w " * 1000)] + [(2000 + i, "b", "w " * 10) for i in range(50)]
+        found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 1)).collect()
+        assert {r["target"] for r in found} == {1200.0}
+        assert [sum(r["taken"] for r in found if (r["doc_id"] >= 2000) == b) for b in (False, True)] == [1200, 1200]
+        assert all(0 <= r["copies"] <= 3 for r in found)
+
+
 def test_machine_learns_pairs_of_terms(spark):
     """Made-up labels: only the insult next to a group is toxic, each alone is not."""
     rng = np.random.default_rng(0)

@@ -5,8 +5,8 @@ time is the number of words its source has sent once the document is through, di
 by the words the source should send in all. Serving all queues in order of finish time
 keeps every source at its share at any moment; the mix ends when the total budget is
 used up. A source that should send more words than it has starts over, at most
-``max_repeats`` times in all. What a source then lacks, less than one document, goes to
-its largest documents that still fit.
+``max_repeats`` times in all. A document that is too long for what its source still
+lacks is skipped, and the queue behind it is served until nothing fits.
 
 Running sums are taken in two steps, over slots of a queue and then within each slot,
 so a source that holds most documents is still spread over many tasks.
@@ -15,6 +15,7 @@ so a source that holds most documents is still spread over many tasks.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from vitalake.llm.tables import WORD, stored, whole_text
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-TOP_UPS = 3  # documents that a source may take to come nearer to its target
 ORDER_SEED = 17
+ROW = "_row"
+LAST_PLACE = (1 << 63) - 1
 
 
 def source_targets(words: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> dict[str | None, float]:
@@ -60,10 +62,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     adds no words. Rows that repeat a ``doc_id`` queue separately. The order depends on
     ``doc_id`` alone, so reruns agree. An empty table gives an empty result.
     """
+    return mixed_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), weights, max_repeats).drop(ROW)
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The result of ``mix_sources`` with the number ``ROW`` that each document has."""
     spark = docs.sparkSession
     order = F.xxhash64(F.lit(ORDER_SEED), "doc_id")
     sized = stored(
-        docs.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"), order.alias("order")),
+        docs.select(ROW, "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"), order.alias("order")),
         "document-sizes",
     )
     sums = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()
@@ -78,48 +85,71 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     bits = max(1, math.ceil(math.log2(max(rows, 1)) / 2))
     queued = (
         sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "order", "queue", "source_size", "target", F.shiftrightunsigned("order", 64 - bits).alias("slot"))
+        .select(ROW, "doc_id", "size", "order", "queue", "source_size", "target", F.shiftrightunsigned("order", 64 - bits).alias("slot"))
     )
     before = Window.partitionBy("queue").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         queued.groupBy("queue", "slot").agg(F.sum("size").alias("slot_size"))
         .select("queue", "slot", F.coalesce(F.sum("slot_size").over(before), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("queue", "slot").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("queue", "slot").orderBy("order", "doc_id", ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = stored(
         queued.join(slots, ["queue", "slot"]).withColumn("sent", F.col("before") + F.sum("size").over(within))
-        .select("doc_id", "size", "queue", "source_size", "target", "sent"),
+        .select(ROW, "doc_id", "size", "order", "slot", "queue", "source_size", "target", "sent"),
         "queued-documents",
     )
     end = min(1.0, last_finish_time(timed, sum(words.values()), max_repeats, 1 << bits))  # at 1 a queue has its words
     through = sum((finish_time(i) <= F.lit(end)).cast("int") for i in range(max_repeats))
-    mixed = timed.withColumn("copies", F.coalesce(through, F.lit(0)))
-    extra = top_up(mixed, max_repeats)
-    copies = F.col("copies") + F.coalesce("extra", F.lit(0))
+    # a place is a slot in one round of the queue; null once the document is through
+    places = [F.when(finish_time(i) > F.lit(end), F.col("slot") + F.lit(i << bits)) for i in range(max_repeats)]
+    mixed = timed.withColumn("copies", F.coalesce(through, F.lit(0))).withColumn("places", F.array(*places))
+    spans, single = fill_up(mixed)
+    in_span = F.filter("places", lambda p: F.exists("spans", lambda s: p.between(s["first"], s["last"]) & F.col("size").between(1, s["room"])))
+    copies = F.col("copies") + F.coalesce(F.size(F.when(F.col("spans").isNotNull(), in_span).otherwise(F.array())), F.lit(0)) + F.coalesce("more", F.lit(0))
     return (
-        mixed.join(F.broadcast(extra), ["queue", "sent", "size"], "left")
-        .select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+        mixed.join(F.broadcast(spans), "queue", "left").join(F.broadcast(single), ROW, "left")
+        .select(ROW, "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
+        .withColumn("taken", F.col("size") * F.col("copies"))
     )
 
 
-def top_up(mixed: DataFrame, max_repeats: int) -> DataFrame:
-    """``queue, sent, size, extra`` of documents to take once more: in each source the
-    largest ones that fit in what it lacks, at most ``TOP_UPS``.
+def fill_up(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What sources take behind documents that are too long for them.
 
-    What is broadcast here has a few rows for each source."""
-    picked: list[tuple[int, int, int, int]] = []
+    Every source goes on through its queue and takes each document that fits in what it
+    lacks. Up to the slot where the room runs out all fitting documents are taken:
+    ``queue, spans`` of places with the ``room`` there. Within that slot they are taken one
+    by one: ``ROW, more``. Behind it only documents shorter than the rest of the room are
+    left to try, so a few steps do.
+    """
+    spark = mixed.sparkSession
     sums = mixed.groupBy("queue", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
-    lacks = {r["queue"]: int(r["target"] - r["taken"]) for r in sums}
-    spark, kind = mixed.sparkSession, "queue int, sent long, size long, extra int"
-    for _ in range(TOP_UPS):
-        room = spark.createDataFrame(list(lacks.items()), "queue int, room long")
-        fits = mixed.join(F.broadcast(room), "queue").where((F.col("copies") < max_repeats) & F.col("size").between(1, F.col("room")))
-        fits = fits.join(F.broadcast(spark.createDataFrame(picked, kind)), ["queue", "sent", "size"], "left_anti")
-        best = fits.groupBy("queue").agg(F.max(F.struct("size", "sent")).alias("best")).collect()
-        for r in best:
-            picked.append((r["queue"], r["best"]["sent"], r["best"]["size"], 1))
-            lacks[r["queue"]] -= r["best"]["size"]
-    return spark.createDataFrame(picked, kind)
+    open_queues = {r["queue"]: (-1, int(r["target"] - r["taken"])) for r in sums}
+    waiting = mixed.where("size > 0").select(ROW, "queue", "order", "doc_id", "size", F.explode("places").alias("place")).where("place is not null")
+    spans: dict[int, list[tuple[int, int, int]]] = {}
+    more: Counter[int] = Counter()
+    while open_queues := {q: (at, room) for q, (at, room) in open_queues.items() if room > 0}:
+        state = spark.createDataFrame([(q, *x) for q, x in open_queues.items()], "queue int, at long, room long")
+        fits = waiting.join(F.broadcast(state), "queue").where("place > at and size <= room")
+        running = F.sum("words").over(Window.partitionBy("queue").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        full = (
+            fits.groupBy("queue", "room", "place").agg(F.sum("size").alias("words")).withColumn("through", running)
+            .where("through > room").groupBy("queue").agg(F.min(F.struct("place", (F.col("through") - F.col("words")).alias("before"))).alias("stop"))
+        )
+        stops = {r["queue"]: r["stop"] for r in full.collect()}
+        for q, (at, room) in open_queues.items():
+            spans.setdefault(q, []).append((at + 1, stops[q]["place"] - 1 if q in stops else LAST_PLACE, room))
+        open_queues = {q: (stop["place"], open_queues[q][1] - stop["before"]) for q, stop in stops.items()}
+        last = spark.createDataFrame([(q, at) for q, (at, _) in open_queues.items()], "queue int, place long")
+        for r in fits.join(F.broadcast(last), ["queue", "place"]).orderBy("queue", "order", "doc_id", ROW).select("queue", "size", ROW).collect() if stops else ():
+            at, room = open_queues[r["queue"]]
+            if r["size"] <= room:
+                more[r[ROW]] += 1
+                open_queues[r["queue"]] = (at, room - r["size"])
+    return (
+        spark.createDataFrame(list(spans.items()), "queue int, spans array<struct<first long, last long, room long>>"),
+        spark.createDataFrame(list(more.items()), f"{ROW} long, more int"),
+    )
 
 
 def finish_time(repeat):
