@@ -173,6 +173,18 @@ def test_mixing_serves_the_queue_behind_a_long_document(spark):
         assert all(0 <= r["copies"] <= 3 for r in found)
 
 
+def test_repeated_and_null_ids_stay_apart(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(6)]
+    ids = [1, 1, None, None, 2, None]
+    rows = [(i, "a", t) for i, t in zip(ids, texts)]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, source string, text string").repartition(3)
+    for drop in (exact_copies.drop_exact_copies, simhash.drop_near_copies):
+        assert sorted(r["text"] for r in drop(docs).collect()) == sorted(texts)
+    assert sum(r["kept"] for r in exact_copies.find_exact_copies(docs).collect()) == 6
+    assert sorted(r["text"] for r in mixing.take_mix(docs).collect()) == sorted(texts + texts)
+
+
 def test_machine_learns_pairs_of_terms(spark):
     """Made-up labels: only the insult next to a group is toxic, each alone is not."""
     rng = np.random.default_rng(0)

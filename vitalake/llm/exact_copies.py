@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import stored, whole_text
+from vitalake.llm.tables import ROW, numbered, stored, whole_text
 
 SPACES = " \t\n\x0b\x0c\r"
 BUCKET_ENTRIES = 4096
@@ -54,12 +54,12 @@ def split_buckets(leaves: dict[int, int], depth: int, limit: int = BUCKET_ENTRIE
 
 def build_index(entries: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
     """Chains ``bucket, key, chain`` of the distinct texts among ``entries``
-    (``doc_id, chars, digest, key``), written in ranges of buckets."""
+    (``ROW, doc_id, chars, digest, key``), written in ranges of buckets."""
     spark = entries.sparkSession
     texts = stored(
         entries.groupBy("key", "digest")
-        .agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("chars")).alias("less"), "doc_id")).alias("best"))
-        .select("key", F.struct("digest", F.col("best.doc_id").alias("keep_id"), "group_size").alias("entry")),
+        .agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("best"))
+        .select("key", F.struct("digest", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW}").alias("keep_row"), "group_size").alias("entry")),
         "distinct-texts",
     )
     depth = max(1, math.ceil(math.log2(max(1, texts.count()) / limit + 1)) + 3)
@@ -82,11 +82,17 @@ def find_exact_copies(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame
 
     Of equal texts the longest original stays, then the smallest ``doc_id``. Null texts
     count as empty, and texts of white space alone equal them. Rows that repeat a
-    ``doc_id`` each count and get a row. An empty table gives an empty result.
+    ``doc_id`` each count and get a row, and only one of them is kept. An empty table
+    gives an empty result.
     """
+    return judged_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), limit).drop(ROW)
+
+
+def judged_rows(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
+    """The result of ``find_exact_copies`` with the number ``ROW`` that each document has."""
     digest = F.col("digest")
     entries = stored(
-        docs.select("doc_id", F.char_length(whole_text()).alias("chars"), text_digest().alias("digest")).withColumn(
+        docs.select(ROW, "doc_id", F.char_length(whole_text()).alias("chars"), text_digest().alias("digest")).withColumn(
             "key", F.conv(F.substring(digest, 1, KEY_BITS // 4), 16, 10).cast("long")
         ),
         "text-digests",
@@ -97,10 +103,11 @@ def find_exact_copies(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame
         entries.join(index, "key")
         .withColumn("found", found)
         .select(
+            ROW,
             "doc_id",
             F.col("found.keep_id").alias("keep_id"),
             F.col("found.group_size").alias("group_size"),
-            F.col("found.keep_id").eqNullSafe(F.col("doc_id")).alias("kept"),
+            (F.col("found.keep_row") == F.col(ROW)).alias("kept"),
             digest.alias("text_sha256"),
         )
     )
@@ -108,5 +115,5 @@ def find_exact_copies(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    rows = numbered(docs)
+    return rows.join(judged_rows(rows).where("kept").select(ROW), ROW, "left_semi").select(*docs.columns)

@@ -20,12 +20,11 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import WORD, stored, whole_text
+from vitalake.llm.tables import ROW, WORD, numbered, stored, whole_text
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 ORDER_SEED = 17
-ROW = "_row"
 LAST_PLACE = (1 << 63) - 1
 
 
@@ -60,7 +59,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     often the mix takes the document and ``taken`` the words it takes so. Documents
     without words are taken never or as often as their place in the queue says, which
     adds no words. Rows that repeat a ``doc_id`` queue separately. The order depends on
-    ``doc_id`` alone, so reruns agree. An empty table gives an empty result.
+    ``doc_id``, or on the text where that is null, so reruns agree. An empty table gives an empty result.
     """
     return mixed_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), weights, max_repeats).drop(ROW)
 
@@ -68,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The result of ``mix_sources`` with the number ``ROW`` that each document has."""
     spark = docs.sparkSession
-    order = F.xxhash64(F.lit(ORDER_SEED), "doc_id")
+    by_text = F.xxhash64(F.lit(ORDER_SEED), whole_text())
+    order = F.when(F.col("doc_id").isNull(), by_text).otherwise(F.xxhash64(F.lit(ORDER_SEED), "doc_id"))
     sized = stored(
         docs.select(ROW, "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"), order.alias("order")),
         "document-sizes",
@@ -181,6 +181,6 @@ def last_finish_time(timed: DataFrame, budget: int, max_repeats: int, slots: int
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The documents in the mix, each as often as it is taken, with their columns."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    rows = numbered(docs)
+    copies = mixed_rows(rows).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    return rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.graph import connected_components
-from vitalake.llm.tables import stored, whole_text
+from vitalake.llm.tables import ROW, numbered, stored, whole_text
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -99,14 +99,24 @@ def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words
     link like any other. Null texts count as empty. An empty table gives an empty result.
     """
-    printed = stored(docs.select("doc_id", fingerprint(words=words).alias("bits")), "fingerprints")
-    nodes = stored(printed.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    return grouped_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), words, max_bits).drop(ROW, "first_row")
+
+
+def grouped_rows(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The result of ``find_near_copies`` with the number ``ROW`` that each document has
+    and that of its group's first document, ``first_row``."""
+    printed = stored(docs.select(ROW, "doc_id", fingerprint(words=words).alias("bits")), "fingerprints")
+    nodes = stored(printed.groupBy("bits").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("node")), "distinct-fingerprints")
     found = connected_components(close_fingerprints(nodes, max_bits), "near-copies")
-    named = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return printed.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("first"))
+    bits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
+    return printed.join(named, "bits").select(
+        ROW, "doc_id", bits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"), F.col(f"first.{ROW}").alias("first_row")
+    )
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near copies, with all its columns."""
-    kept = find_near_copies(docs, words, max_bits).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    rows = numbered(docs)
+    kept = grouped_rows(rows, words, max_bits).where(F.col(ROW) == F.col("first_row")).select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)

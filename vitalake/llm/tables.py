@@ -12,7 +12,7 @@ from vitalake.session import new_work_folder
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-
+ROW = "_row"
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
@@ -42,6 +42,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The stored rows with a unique number each, ``ROW``. Decisions about rows are joined
+    back on it, as ``doc_id`` may be null or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, a null one as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
