@@ -280,6 +280,20 @@ def test_personal_data(spark):
     assert re.search(r"Госпожа [А-Я][а-я]+а ", found[2]["text"]) and "abc123" not in found[2]["text"]
 
 
+def test_personal_data_in_many_spellings(spark):
+    """All names, numbers and secrets are made up."""
+    private = {
+        "password: hunter22": "hunter22", 'token="x9y8z7"': "x9y8z7", "api_key=k3k3k3": "k3k3k3", 'TOKEN = "Q1w2e3"': "Q1w2e3", '{"Password": "two words7"}': "two words7",
+        "DB_PASSWORD='s3cr3t'": "s3cr3t", "Call (212) 555-0123 now": "555-0123", "Call 212-555-0123.": "555-0123", "Tel. 030/1234567": "1234567", "Tél. 01 23 45 67 89": "23 45 67",
+        "8 (495) 123-45-67": "123-45-67", "0049 30 1234567": "1234567", "Ask Dr. Keller": "Keller", "Prof. Dr. Keller": "Keller", "Herr Dr. Keller": "Keller", "MR. KELLER": "KELLER", "mrs. Keller": "Keller",
+    }
+    public = ["On 01-02-2024 10:30", "2024-01-30 and 01.02.2024", "password=***", "I miss London", "10 000 000 of 0.123", "The secretary: Monday"]
+    docs = spark.createDataFrame(list(enumerate([*private, *public])), "doc_id long, text string")
+    found = [r["text"] for r in personal_data.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert [t for t, hidden in zip(found, private.values()) if hidden in t] == []
+    assert found[len(private) :] == public
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(size=(900, 12))] + [[1.0] * 12] * 300 + [None, [0.0] * 12, [float("nan")] * 12, [None] * 12]

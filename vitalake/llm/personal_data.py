@@ -1,7 +1,7 @@
 """Replacing personal data by stand-ins of the same kind.
 
 E-mail addresses, telephone and card numbers, network addresses, access keys, passwords
-and names after a title are found by pattern. Each distinct value gets one stand-in
+and other labelled secrets, and names after a title are found by pattern. Each distinct value gets one stand-in
 derived from a secret key, so mentions of one person or account still match each other,
 however they are written. Stand-ins keep the length, punctuation, letter case and script
 of what they replace; names also keep the gender that their title tells. Stand-ins that
@@ -18,21 +18,44 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.tables import stored, whole_text
 
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа)\.? "
-MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Signor|Господин)\.? "
-SECRET = r"(?:password=|token = \")"
+def titles(words: str, lower: str = "") -> str:
+    """A title as given or in capitals, those in ``lower`` also in lower case, with what
+    separates it from the name."""
+    forms = [f for w in words.split() for f in dict.fromkeys((w, w.upper()))] + lower.split()
+    return rf"(?:{'|'.join(sorted(forms, key=len, reverse=True))})(?:\.\s?|\s)"
+
+
+ACADEMIC = titles("Dr Prof Doctor Professor Doktor Docteur Professeur Doctora Profesor Profesora Dott Dottore Dottoressa Доктор Профессор", "dr prof доктор профессор")
+FEMALE = titles("Mrs Ms Miss Madam Lady Dame Frau Madame Mme Mademoiselle Mlle Señora Sra Señorita Srta Doña Signora Signorina Госпожа Г-жа", "mrs госпожа г-жа") + f"(?:{ACADEMIC})*+"
+MALE = titles("Mr Mister Sir Lord Herr Herrn Monsieur Señor Sr Don Signor Signore Господин Г-н", "mr господин г-н") + f"(?:{ACADEMIC})*+"
+PERSON = f"(?:{ACADEMIC})++"
+LABEL = (
+    r"(?:pass(?:word|wd|phrase|code)|pwd|passwort|kennwort|contraseña|mot de passe|пароль|token|secret|"
+    r"(?:api|access|secret|private|auth|account|encryption)[ _-]?key)"
+)
+SECRET = rf"(?iu:{LABEL})[\"']?\s{{0,9}}(?::=|=>|[=:])\s{{0,9}}"
+# a quoted value may hold spaces; a value without letters and digits is a mask, not a secret
+HIDDEN = r"(?:\"(?=[^\"\n]*[\p{L}\p{N}])[^\"\n]+\"|'(?=[^'\n]*[\p{L}\p{N}])[^'\n]+'|[\"']?(?=[^\s\"']*[\p{L}\p{N}])[^\s\"]+)"
+NATIONAL = "|".join([
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",  # (212) 555-0123
+    r"0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",  # 01 23 45 67 89
+    r"(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])(?=(?:[ -]?\d){5})\d{2,8}(?:[ -]\d{2,8}){0,3}+",  # 030/1234567
+    r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d\d[ -]\d\d",  # 8 (495) 123-45-67
+    r"00[1-9]\d{0,2}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}",  # 0049 30 1234567
+])
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\w)",
+    "phone": rf"(?:(?<![\w+])\+\d{{1,3}}[ -]?(?:\(\d{{1,4}}\)[ -]?)?\d{{2,4}}(?:[ -]?\d{{2,4}}){{1,4}}(?!\w)|(?<![\w+./-])(?=[(\d])(?:{NATIONAL})(?![\w/]|[.-]\d))",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
     "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": rf"(?<!\w){SECRET}[^\s\"]+",
+    "secret": rf"{SECRET}{HIDDEN}",
     "female": rf"(?<![\p{{L}}]){FEMALE}\p{{Lu}}[\p{{L}}-]+",
     "male": rf"(?<![\p{{L}}]){MALE}\p{{Lu}}[\p{{L}}-]+",
+    "person": rf"(?<![\p{{L}}]){PERSON}\p{{Lu}}[\p{{L}}-]+",
 }
 ANY = "|".join(PATTERNS.values())
-LEAD = rf"^(?:{SECRET}|{FEMALE}|{MALE})"
+LEAD = rf"^(?:{SECRET}|{FEMALE}|{MALE}|{PERSON})"
 MARKS = r"[^\p{L}\p{N}]"
 HEX = "0123456789abcdef"
 DIGITS, CONSONANTS, VOWELS = "0123456789012345", "bcdfghklmnprstvz", "aeiouaeiouaeioua"
@@ -56,7 +79,7 @@ def stand_in(kind: Column, value: Column, draw: Column, secret: str) -> Column:
     """The stand-in of a value: letters for letters, digits for digits."""
     seed = F.concat_ws("\x1f", F.lit(secret), bare(value), draw.cast("string"))
     stream = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
-    name = kind.isin("female", "male")
+    name = kind.isin("female", "male", "person")
 
     def pick(i: Column, alphabet: str) -> Column:
         return F.translate(F.substring(stream, i % 128 + 1, F.lit(1)), HEX, alphabet)
@@ -68,7 +91,7 @@ def stand_in(kind: Column, value: Column, draw: Column, secret: str) -> Column:
         cyrillic = F.when(odd, pick(i, CYRILLIC_VOWELS)).otherwise(pick(i, CYRILLIC_CONSONANTS))
         letter = F.when(lower.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
         cased = F.when(c == lower, letter).otherwise(F.upper(letter))
-        return F.when(c.rlike(r"\d"), pick(i, DIGITS)).when(c.rlike(r"\p{L}"), cased).otherwise(c)
+        return F.when(c.rlike(r"\p{N}"), pick(i, DIGITS)).when(c.rlike(r"\p{L}"), cased).otherwise(c)
 
     def octet(i: int) -> Column:
         return F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10)
@@ -80,13 +103,13 @@ def stand_in(kind: Column, value: Column, draw: Column, secret: str) -> Column:
 
     free = F.array_join(F.transform(F.split(value, ""), replaced), "")
     russian = value.rlike(r"\p{IsCyrillic}")
-    ending = F.when(kind == "female", F.when(russian, "а").otherwise("a")).otherwise(F.when(russian, "н").otherwise("o"))
+    ending = F.when(kind == "female", F.when(russian, "а").otherwise("a")).when(kind == "male", F.when(russian, "н").otherwise("o")).otherwise(F.when(russian, "и").otherwise("i"))
     more = F.when(draw >= LONGER_NAMES_FROM, F.when(russian, pick(F.lit(77), CYRILLIC_CONSONANTS)).otherwise(pick(F.lit(77), CONSONANTS))).otherwise("")
     nothing = F.lit("")
     return (
         F.when(kind == "address", F.concat_ws(".", F.lit("10"), octet(0), octet(1), octet(2)))
         .when(kind == "email", keep(nothing, F.regexp_extract(value, r"\.\p{L}+$", 0)))
-        .when(kind == "phone", keep(F.regexp_extract(value, r"^\+\d", 0), nothing))
+        .when(kind == "phone", keep(F.regexp_extract(value, r"^[+(]*\d", 0), nothing))
         .when(kind == "key", keep(F.lit("AKIA"), nothing))
         .when(name, F.concat(F.substring(free, F.lit(1), F.char_length(value) - 1), more, ending))
         .otherwise(free)
