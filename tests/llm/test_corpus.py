@@ -294,6 +294,13 @@ def test_personal_data_in_many_spellings(spark):
     assert found[len(private) :] == public
 
 
+def test_stand_ins_grow_when_all_short_ones_are_taken(spark):
+    """All passwords are made up."""
+    docs = spark.createDataFrame([(i, f"password={i}") for i in range(10)], "doc_id long, text string")
+    found = {r["text"] for r in personal_data.replace_personal_data(docs, "k").collect()}
+    assert len(found) == 10 and not found & {f"password={i}" for i in range(10)}
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(size=(900, 12))] + [[1.0] * 12] * 300 + [None, [0.0] * 12, [float("nan")] * 12, [None] * 12]

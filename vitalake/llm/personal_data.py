@@ -5,7 +5,8 @@ and other labelled secrets, and names after a title are found by pattern. Each d
 derived from a secret key, so mentions of one person or account still match each other,
 however they are written. Stand-ins keep the length, punctuation, letter case and script
 of what they replace; names also keep the gender that their title tells. Stand-ins that
-coincide, or that occur in the corpus as real values, are drawn again.
+coincide, or that occur in the corpus as real values, are drawn again; after a few draws
+they grow, so that there is always a free one.
 
 Everything runs in Spark's own functions. Values meet their stand-ins in a join, never in
 a list on the driver, and only documents that hold personal data are shuffled.
@@ -60,7 +61,7 @@ MARKS = r"[^\p{L}\p{N}]"
 HEX = "0123456789abcdef"
 DIGITS, CONSONANTS, VOWELS = "0123456789012345", "bcdfghklmnprstvz", "aeiouaeiouaeioua"
 CYRILLIC_CONSONANTS, CYRILLIC_VOWELS = "бвгдзклмнпрстфхц", "аеиоуаеиоуаеиоуа"
-LONGER_NAMES_FROM = 4  # draws after which a short name may grow to stay distinct
+LONGER_FROM = 4  # draws after which a stand-in grows to be distinct
 
 
 def kind_of(match: Column) -> Column:
@@ -99,20 +100,23 @@ def stand_in(kind: Column, value: Column, draw: Column, secret: str) -> Column:
     def keep(start: Column, end: Column) -> Column:
         """The replaced value with its own first and last characters."""
         middle = F.substring(free, F.char_length(start) + 1, F.char_length(value) - F.char_length(start) - F.char_length(end))
-        return F.concat(start, middle, end)
+        return F.concat(start, middle, more, end)
 
     free = F.array_join(F.transform(F.split(value, ""), replaced), "")
     russian = value.rlike(r"\p{IsCyrillic}")
     ending = F.when(kind == "female", F.when(russian, "а").otherwise("a")).when(kind == "male", F.when(russian, "н").otherwise("o")).otherwise(F.when(russian, "и").otherwise("i"))
-    more = F.when(draw >= LONGER_NAMES_FROM, F.when(russian, pick(F.lit(77), CYRILLIC_CONSONANTS)).otherwise(pick(F.lit(77), CONSONANTS))).otherwise("")
+    grown = F.when(kind.isin("phone", "card"), F.translate(stream, HEX, DIGITS)).when(russian, F.translate(stream, HEX, CYRILLIC_CONSONANTS)).otherwise(F.translate(stream, HEX, CONSONANTS))
+    more = F.substring(grown, F.lit(78), F.greatest(F.lit(0), draw - LONGER_FROM + 1))
+    more = F.when(kind == "key", F.upper(more)).otherwise(more)
     nothing = F.lit("")
     return (
-        F.when(kind == "address", F.concat_ws(".", F.lit("10"), octet(0), octet(1), octet(2)))
+        F.when((kind == "address") & (draw >= LONGER_FROM), F.concat(F.lit("fd00::"), F.regexp_replace(F.substring(stream, 1, 16), "(.{4})(?=.)", "$1:")))
+        .when(kind == "address", F.concat_ws(".", F.lit("10"), octet(0), octet(1), octet(2)))
         .when(kind == "email", keep(nothing, F.regexp_extract(value, r"\.\p{L}+$", 0)))
         .when(kind == "phone", keep(F.regexp_extract(value, r"^[+(]*\d", 0), nothing))
         .when(kind == "key", keep(F.lit("AKIA"), nothing))
         .when(name, F.concat(F.substring(free, F.lit(1), F.char_length(value) - 1), more, ending))
-        .otherwise(free)
+        .otherwise(keep(nothing, F.regexp_extract(value, rf"{MARKS}*$", 0)))
     )
 
 
