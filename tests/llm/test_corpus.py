@@ -71,7 +71,7 @@ def test_cached_encoder_equals_the_tokenizer(texts):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    odd = ["  a  b", "a \n b", "x  y", "it's 'll ", " ", "\n\n a", "a\x1c b", "3.5 €  ?!", "end  "]
+    odd = ["  a  b", "a \n b", "x  y", "it's 'll ", " ", "\n\n a", "a\x1c b", "3.5 €  ?!", "end  ", "x<|endoftext|>", "<|endoftext|>", "a  <|endoftext|> <|endoftext|><|endoftext|>  b c", "<|endoftext"]
     for text in odd + [t[1] or "" for t in texts]:
         ids = np.frombuffer(packing.encoder(folder).encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vitalake.llm.tables import ROW, WORD, numbered, stored, whole_text
@@ -26,6 +26,7 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 ORDER_SEED = 17
 LAST_PLACE = (1 << 63) - 1
+SIZE_STEPS = 8  # steps by which waiting documents are told apart, for every doubling of their size
 
 
 def source_targets(words: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> dict[str | None, float]:
@@ -120,23 +121,26 @@ def fill_up(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
     lacks. Up to the slot where the room runs out all fitting documents are taken:
     ``queue, spans`` of places with the ``room`` there. Within that slot they are taken one
     by one: ``ROW, more``. Behind it only documents shorter than the rest of the room are
-    left to try, so a few steps do.
+    left to try, so a few steps do. A summary of the words in each slot, by size of their
+    documents, tells how far a step has to read.
     """
     spark = mixed.sparkSession
     sums = mixed.groupBy("queue", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
     open_queues = {r["queue"]: (-1, int(r["target"] - r["taken"])) for r in sums}
     waiting = mixed.where("size > 0").select(ROW, "queue", "order", "doc_id", "size", F.explode("places").alias("place")).where("place is not null")
+    summary = stored(
+        waiting.groupBy("queue", "place", F.ceil(SIZE_STEPS * F.log2("size")).alias("step")).agg(F.sum("size").alias("size")), "waiting-words"
+    )
     spans: dict[int, list[tuple[int, int, int]]] = {}
     more: Counter[int] = Counter()
     while open_queues := {q: (at, room) for q, (at, room) in open_queues.items() if room > 0}:
-        state = spark.createDataFrame([(q, *x) for q, x in open_queues.items()], "queue int, at long, room long")
-        fits = waiting.join(F.broadcast(state), "queue").where("place > at and size <= room")
-        running = F.sum("words").over(Window.partitionBy("queue").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        full = (
-            fits.groupBy("queue", "room", "place").agg(F.sum("size").alias("words")).withColumn("through", running)
-            .where("through > room").groupBy("queue").agg(F.min(F.struct("place", (F.col("through") - F.col("words")).alias("before"))).alias("stop"))
-        )
-        stops = {r["queue"]: r["stop"] for r in full.collect()}
+        rooms = [(q, at, room, math.floor(SIZE_STEPS * math.log2(room))) for q, (at, room) in open_queues.items()]
+        state = spark.createDataFrame(rooms, "queue int, at long, room long, room_step long")
+        enough = where_full(summary.join(F.broadcast(state), "queue").where("place > at and step <= room_step"))
+        reach = [(q, at, room, enough[q]["place"] if q in enough else LAST_PLACE) for q, (at, room) in open_queues.items()]
+        state = spark.createDataFrame(reach, "queue int, at long, room long, reach long")
+        fits = waiting.join(F.broadcast(state), "queue").where("place > at and place <= reach and size <= room")
+        stops = where_full(fits)
         for q, (at, room) in open_queues.items():
             spans.setdefault(q, []).append((at + 1, stops[q]["place"] - 1 if q in stops else LAST_PLACE, room))
         open_queues = {q: (stop["place"], open_queues[q][1] - stop["before"]) for q, stop in stops.items()}
@@ -152,6 +156,17 @@ def fill_up(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def where_full(fits: DataFrame) -> dict[int, Row]:
+    """By queue, the first ``place`` at which the sizes sum up to more than the ``room``,
+    with the sum ``before`` it. A queue whose sizes all fit is absent."""
+    running = F.sum("words").over(Window.partitionBy("queue").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    full = (
+        fits.groupBy("queue", "room", "place").agg(F.sum("size").alias("words")).withColumn("through", running)
+        .where("through > room").groupBy("queue").agg(F.min(F.struct("place", (F.col("through") - F.col("words")).alias("before"))).alias("stop"))
+    )
+    return {r["queue"]: r["stop"] for r in full.collect()}
+
+
 def finish_time(repeat):
     """Virtual finish time of a document's copy, counting repeats from 0."""
     return (F.col("source_size") * repeat + F.col("sent")) / F.nullif("target", F.lit(0.0))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 import re
 import zlib
@@ -40,20 +41,30 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, with a cache of words.
 
     The vocabulary never merges across a space that stands before a visible character,
-    so a text may be cut there and each part be encoded on its own, once.
+    so a text may be cut there and each part be encoded on its own, once. The strings of
+    the vocabulary's added tokens, such as ``<|endoftext|>``, are one id wherever they stand.
     """
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, vocabulary_file: str):
         import tiktoken
 
-        with open(ranks_file, "rb") as f:
+        with open(f"{vocabulary_file}.tiktoken", "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        with open(f"{vocabulary_file}.json", encoding="utf-8") as f:
+            self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(f)["added_tokens"]}
+        self._at_added = re.compile("|".join(f"({re.escape(t)})" for t in sorted(self._added, key=len, reverse=True)) or r"(?!)")
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._cut = re.compile(r" (?=\S)")
         self._wide_space = re.compile(r" (?:\s|$)")
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if not self._at_added.search(text):
+            return self._encode_plain(text)
+        parts = filter(None, self._at_added.split(text))
+        return b"".join(self._added.get(p) or self._encode_plain(p) for p in parts)
+
+    def _encode_plain(self, text: str) -> bytes:
         parts = self._cut.split(text) if self._wide_space.search(text) else text.split(" ")
         first, rest = parts[0], parts[1:]
         known = self._known
@@ -66,7 +77,7 @@ class WordEncoder:
 
 def encoder(tokenizer_dir: str, vocabulary: str = VOCABULARY) -> WordEncoder:
     """One encoder for each Python process and vocabulary."""
-    path = os.path.join(tokenizer_dir, f"{vocabulary}.tiktoken")
+    path = os.path.join(tokenizer_dir, vocabulary)
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
