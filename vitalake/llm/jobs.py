@@ -14,10 +14,13 @@ from vitalake.llm import (
     neighbours,
     packing,
     personal_data,
+    phrases,
     repeated_passages,
     simhash,
     toxicity,
     url_rules,
+    vector_codes,
+    vector_copies,
 )
 from vitalake.llm.tables import read_table
 
@@ -85,3 +88,18 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors of every 50th one."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of two or three words in each language."""
+    return phrases.find_phrases(read_table(spark, folder, "documents"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with the error that this leaves."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def find_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of 0.93 or more."""
+    return vector_copies.find_vector_copies(read_table(spark, folder, "embeddings"))
