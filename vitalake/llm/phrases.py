@@ -33,7 +33,7 @@ END = b"\xff"  # ends a piece of text; no UTF-8 text has this byte
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 WORDS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 21
-BUCKET_WORDS = 1 << 22
+BUCKET_WORDS = 1 << 21
 SAMPLED_TEXTS = 2000
 LEAST_SHARE = 1e-4  # of all words, from which on a word counts as common
 SCALE = 1_000_000
