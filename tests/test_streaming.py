@@ -66,17 +66,6 @@ def test_start_converted_to_utc(spark):
     assert r[2].start_local == datetime(2025, 3, 1, 7, 30)
 
 
-def test_land_survives_restart(spark, work_dir):
-    records = _df(spark)
-    spool_dir = f"{work_dir}/spool"
-    spool(records.where(F.col("sequence_no") <= 5), spool_dir, "arrived_at", 2)
-    landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), f"{work_dir}/raw", f"{work_dir}/ck", None).awaitTermination()
-    spool(records.where(F.col("sequence_no") > 5), spool_dir, "arrived_at", 2)
-    landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), f"{work_dir}/raw", f"{work_dir}/ck", None).awaitTermination()
-    landed = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/raw/data").select("sequence_no", "shard", "arrived_at", "payload").collect())
-    assert landed == sorted(tuple(r) for r in records.collect())
-
-
 def test_routes_partition_every_record(spark, work_dir):
     spool(_df(spark), f"{work_dir}/spool", "arrived_at", 2)
     for q in landing.route_rejects(file_stream(spark, f"{work_dir}/spool", schemas.STREAM_RECORDS, 1), f"{work_dir}/raw", f"{work_dir}/ck", None):

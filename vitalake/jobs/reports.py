@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.jobs.common import RawTables
 from vitalake.jobs.runs import build_curated_lake
-from vitalake.operators import activity, merge, quality, uploads
+from vitalake.operators import activity, merge, quality, sessions, uploads
 from vitalake.operators.exports import FORMATS, parse_daily_exports
 from vitalake.plans.audit import zone_row_counts
 from vitalake.session import new_work_folder
@@ -267,3 +267,18 @@ def workout_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 def workout_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and workout type: active energy per kilometre and per hour."""
     return activity.workout_efficiency_by_type(_sessions(spark, folder))
+
+
+def merge_overlapping_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: blocks of workouts that overlap or touch, so that shared time counts once."""
+    return sessions.merge_overlapping(_sessions(spark, folder))
+
+
+def workout_stream_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workout with the heart rates streamed while it lasted, next to its own mean."""
+    return sessions.attach_heart_rates(_sessions(spark, folder), RawTables(spark, folder).stream_records)
+
+
+def estimate_missing_workout_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """The active energy of workouts that lack it, estimated from their duration."""
+    return sessions.estimate_energy(upsert_workout_sessions(spark, folder))

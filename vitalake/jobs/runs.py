@@ -17,6 +17,7 @@ from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.plans.daily import days_between, run_daily, stored_partition_rows
 from vitalake.plans.requests import final_row_counts
+from vitalake.plans.restate import restate
 from vitalake.session import new_work_folder
 from vitalake.sources import catalog
 from vitalake.sources.lake import (
@@ -27,7 +28,7 @@ from vitalake.sources.lake import (
     write_cleaned,
     write_curated,
 )
-from vitalake.sources.raw_zone import HEALTH, WORKOUTS, daily_exports
+from vitalake.sources.raw_zone import HEALTH, WORKOUTS, daily_exports, first_versions
 
 DEFAULT_DAY = date(2025, 6, 15)
 DEFAULT_RANGE = (date(2025, 3, 1), date(2025, 3, 31))
@@ -124,3 +125,12 @@ def apply_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Final rows per table, account and day after replaying every logged run request."""
     raw = RawTables(spark, folder)
     return final_row_counts(raw.run_requests, raw.files, raw.lines)
+
+
+def restate_reexported_days(spark: SparkSession, folder: str, database: str = f"{schemas.CATALOG_DATABASE}_restated") -> DataFrame:
+    """Corrects a lake made from the first version of every export to the current ones and
+    lists the daily workout summaries that changed."""
+    raw = RawTables(spark, folder)
+    zones = Zones(new_work_folder(spark, "restate_reexported_days"))
+    build_curated_lake(spark, first_versions(raw.files), raw.lines, zones)
+    return restate(spark, raw.files, raw.lines, zones, database)

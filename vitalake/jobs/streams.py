@@ -1,8 +1,7 @@
-"""Stream jobs: the stored ``stream_records`` table replayed as an arriving stream.
+"""Stream jobs: the stored ``stream_records`` table read as an arriving stream.
 
-Each job spools the records into a fresh folder as range-by-arrival files and runs
-its streaming query over them until everything available is processed; jobs that
-check restarts stop after the first part and resume from the same checkpoint.
+Each job runs its streaming query over the table's files where they lie until everything
+available is processed. Its checkpoint and tables stand in a fresh work folder.
 """
 
 from __future__ import annotations
@@ -18,42 +17,45 @@ from vitalake.session import new_work_folder
 from vitalake.sources.lake import Zones, read_zone
 from vitalake.sources.raw_zone import WORKOUTS
 from vitalake.streaming import ingest, landing, readings
-from vitalake.streaming.replay import file_stream, spool
+from vitalake.streaming.delivery import StreamDelivery
+from vitalake.streaming.records import hour_start
+from vitalake.streaming.replay import file_stream, spool, table_stream
 
-ROWS_PER_BATCH = 1_000_000
+BYTES_PER_BATCH = 64 << 30  # of stored files, enough to keep a large cluster busy
 
 
-def _spool(records: DataFrame, folder: str) -> None:
-    """Spools the records by arrival, in as many files as they fill, two at least."""
-    spool(records, folder, "arrived_at", max(2, math.ceil(records.count() / ROWS_PER_BATCH)))
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return RawTables(spark, folder).stream_records.select(*schemas.STREAM_RECORDS.names)
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return RawTables(spark, folder).stream_records.select(*[f.name for f in schemas.STREAM_RECORDS.fields])
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    return table_stream(spark, f"{folder}/stream_records.parquet", schemas.STREAM_RECORDS, BYTES_PER_BATCH)
+
+
+def _delivery(spark: SparkSession, folder: str, job: str) -> StreamDelivery:
+    work = new_work_folder(spark, job)
+    delivery = StreamDelivery(spark, f"{work}/raw")
+    delivery.start(_stream(spark, folder), f"{work}/checkpoints/delivery", None).awaitTermination()
+    delivery.deliver_waiting()
+    return delivery
 
 
 def land_stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record landed unchanged under the raw zone's data folder, in arrival
-    batches; the landing stops halfway through and resumes from its checkpoint."""
-    work = new_work_folder(spark, "land_stream_records")
-    records = _records(spark, folder)
-    mid = records.select(F.percentile_approx("arrived_at", 0.5, 1000).alias("m")).first()["m"]
-    spool_dir, raw, ckpt = f"{work}/spool", f"{work}/raw", f"{work}/checkpoints/land"
-    first = records.where(F.col("arrived_at") < F.lit(mid)) if mid is not None else records
-    _spool(first, spool_dir)
-    landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), raw, ckpt, None).awaitTermination()
-    if mid is not None:
-        _spool(records.where(~(F.col("arrived_at") < F.lit(mid))), spool_dir)
-        landing.land_stream(file_stream(spark, spool_dir, schemas.STREAM_RECORDS, 1), raw, ckpt, None).awaitTermination()
-    return spark.read.parquet(f"{raw}/data").select("sequence_no", "shard", "arrived_at", "payload", "arrival_hour")
+    """Every record landed unchanged under the raw zone's data folder, in batches of
+    120 seconds or 2 MB."""
+    landed = _delivery(spark, folder, "land_stream_records").records()
+    return landed.select(*schemas.STREAM_RECORDS.names, hour_start(F.col("arrived_at")).alias("arrival_hour"))
+
+
+def deliver_stream_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches in which the stream is delivered to the raw zone, with their size."""
+    return _delivery(spark, folder, "deliver_stream_batches").batches()
 
 
 def route_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every record routed to data/ (valid readings) or errors/ (with the reason)."""
     work = new_work_folder(spark, "route_stream_rejects")
-    _spool(_records(spark, folder), f"{work}/spool")
-    stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
-    for q in landing.route_rejects(stream, f"{work}/raw", f"{work}/checkpoints/route", None):
+    for q in landing.route_rejects(_stream(spark, folder), f"{work}/raw", f"{work}/checkpoints/route", None):
         q.awaitTermination()
     cols = ["sequence_no", "shard", "arrived_at", "route", "reason"]
     data = spark.read.parquet(f"{work}/raw/data").select(*cols)
@@ -63,10 +65,8 @@ def route_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store(spark: SparkSession, folder: str, job: str, totals: bool = False, latest: bool = False) -> readings.ReadingStore:
     work = new_work_folder(spark, job)
-    _spool(_records(spark, folder), f"{work}/spool")
     store = readings.ReadingStore(spark, f"{work}/readings", daily_totals=totals, latest=latest)
-    stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
-    store.start(stream, f"{work}/checkpoints/readings", None).awaitTermination()
+    store.start(_stream(spark, folder), f"{work}/checkpoints/readings", None).awaitTermination()
     return store
 
 
@@ -96,10 +96,8 @@ def stream_device_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event-time summary per account and metric, appended as hours close."""
     work = new_work_folder(spark, "stream_hourly_metric_summary")
-    _spool(_records(spark, folder), f"{work}/spool")
     table = readings.HourlySummaryTable(spark, f"{work}/hourly")
-    stream = file_stream(spark, f"{work}/spool", schemas.STREAM_RECORDS, 1)
-    table.start(stream, f"{work}/checkpoints/hourly", None).awaitTermination()
+    table.start(_stream(spark, folder), f"{work}/checkpoints/hourly", None).awaitTermination()
     return table.read()
 
 

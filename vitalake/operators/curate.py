@@ -76,8 +76,8 @@ def curate_health(cleaned: DataFrame, keys: Sequence[str] = ("account_id",)) ->
     return add_date_parts(projected, "data")
 
 
-def project_workouts(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select(*WORKOUT_RENAMES.keys(), *[p for p in PARTS if p in cleaned.columns])
+def project_workouts(cleaned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return cleaned.select(*keys, *WORKOUT_RENAMES.keys(), *[p for p in PARTS if p in cleaned.columns])
 
 
 def rename_workouts(df: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def rename_workouts(df: DataFrame) -> DataFrame:
 def _typed_sessions(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sessions with a start and a type, in curated names, with duration seconds."""
     kept = cleaned.where(F.col("start").isNotNull() & F.col("workout_type").isNotNull())
-    renamed = kept.select(*keys, *PARTS, *[F.col(a).alias(b) for a, b in WORKOUT_RENAMES.items()])
-    return renamed.withColumn("_secs", duration_seconds(F.col("duracao")))
+    return rename_workouts(project_workouts(kept, keys)).withColumn("_secs", duration_seconds(F.col("duracao")))
 
 
 def _group_keys(keys: Sequence[str]) -> list[str]:
@@ -151,8 +150,7 @@ def curate_workouts_joined(cleaned: DataFrame, keys: Sequence[str] = ("account_i
     """The same table built as totals + means joined to counts, keeping NULL types
     until the join drops them."""
     kept = cleaned.where(F.col("start").isNotNull())
-    renamed = kept.select(*keys, *PARTS, *[F.col(a).alias(b) for a, b in WORKOUT_RENAMES.items()])
-    sessions = renamed.withColumn("_secs", duration_seconds(F.col("duracao")))
+    sessions = rename_workouts(project_workouts(kept, keys)).withColumn("_secs", duration_seconds(F.col("duracao")))
     gk = _group_keys(keys)
     summary = workout_totals(sessions, gk).join(workout_means(sessions, gk), gk)
     joined = join_workout_counts(summary, workout_counts(sessions, gk), gk)

@@ -79,6 +79,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [f.getPath().getName() for f in found]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Creates an empty folder (and its parents), for a table that has no rows yet."""
     jvm = spark.sparkContext._jvm
@@ -101,15 +110,35 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def _partition_folder(path: str, values: Iterable[int | None]) -> str:
+    names = ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in values)
+    return "/".join([path, *(f"{part}={name}" for part, name in zip(PARTS, names))])
+
+
+def _empty_partitions(written: DataFrame, path: str, partitions: Iterable[tuple]) -> None:
+    """Overwrites those stored ``partitions`` that ``written`` has no rows for with an empty table."""
+    spark = written.sparkSession
+    present = {tuple(r) for r in written.select(*PARTS).distinct().collect()}
+    for values in partitions:
+        folder = _partition_folder(path, values)
+        if values not in present and path_exists(spark, folder):
+            written.drop(*PARTS).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def empty_days(written: DataFrame, path: str, days: Iterable[date]) -> None:
     """Overwrites the stored partitions of those ``days`` that ``written`` has no rows
     for with an empty table, so that a replaced day never keeps rows of an earlier run."""
-    spark = written.sparkSession
-    present = {(r["year"], r["month"], r["day"]) for r in written.select(*PARTS).distinct().collect()}
-    for d in days:
-        folder = f"{path}/year={d.year}/month={d.month}/day={d.day}"
-        if (d.year, d.month, d.day) not in present and path_exists(spark, folder):
-            written.drop(*PARTS).limit(0).write.mode("overwrite").parquet(folder)
+    _empty_partitions(written, path, [(d.year, d.month, d.day) for d in days])
+
+
+def replace_partitions(df: DataFrame, path: str, partitions: list[tuple]) -> None:
+    """Makes the given partitions (``year, month, day``, null for rows without a date) hold
+    exactly the rows that ``df`` has for them. All other partitions keep their files."""
+    wanted = df.sparkSession.createDataFrame(partitions, "_y int, _m int, _d int")
+    same = F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")) & F.col("day").eqNullSafe(F.col("_d"))
+    rows = df.join(F.broadcast(wanted), same, "left_semi")
+    write_partitioned(rows, path, "replace")
+    _empty_partitions(rows, path, partitions)
 
 
 def write_cleaned(df: DataFrame, path: str, mode: str = "append") -> None:

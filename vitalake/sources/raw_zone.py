@@ -77,6 +77,12 @@ def current_objects(files: DataFrame) -> DataFrame:
     )
 
 
+def first_versions(files: DataFrame) -> DataFrame:
+    """The listing with each object key once, in the version uploaded first."""
+    first = files.groupBy("object_key").agg(F.min(F.struct("created_at", "file_id")).alias("_first"))
+    return files.join(first.select(F.col("_first.file_id").alias("file_id")), "file_id", "left_semi")
+
+
 def daily_exports(files: DataFrame, dataset: str | None = None, current: bool = True) -> DataFrame:
     """Single-day export objects (``file_id, account_id, object_key, created_at,
     dataset, name_day``), by default only current versions, optionally of one dataset."""

@@ -1,10 +1,9 @@
-"""Landing the ingestion stream in the raw zone.
+"""Landing the ingestion stream in the raw zone, apart by validity.
 
-``land_stream`` writes every record unchanged under ``data/`` in arrival batches.
 ``route_rejects`` splits records into valid readings (``data/``) and rejects
-(``errors/``, with the failing check). Both use Spark's file sink with a checkpoint,
-so a restarted query resumes after the last committed batch: nothing is lost and
-nothing is written twice.
+(``errors/``, with the failing check). It uses Spark's file sink with a checkpoint, so a
+restarted query resumes after the last committed batch: nothing is lost and nothing is
+written twice. ``delivery`` lands all records in batches by arrival.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalake.streaming.records import hour_start, parse_records
+from vitalake.streaming.records import parse_records
 
 DEFAULT_INTERVAL = "120 seconds"
 
@@ -22,23 +21,6 @@ def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
-def landed_records(stream: DataFrame) -> DataFrame:
-    return stream.select("sequence_no", "shard", "arrived_at", "payload", hour_start(F.col("arrived_at")).alias("arrival_hour"))
-
-
-def land_stream(stream: DataFrame, raw: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Starts landing ``stream`` under ``<raw>/data``, one micro-batch per
-    ``interval`` (``None`` processes what is available now and stops)."""
-    writer = (
-        landed_records(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{raw}/data")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, interval).start()
-
-
 def route_rejects(
     stream: DataFrame, raw: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> tuple[StreamingQuery, StreamingQuery]:

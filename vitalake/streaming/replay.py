@@ -26,3 +26,11 @@ def file_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int) -> DataFrame:
+    """A streaming DataFrame over a stored table, read where it lies. Each micro-batch takes
+    as many of its files as ``bytes_per_batch`` allows, one at least."""
+    # A plain path must be a folder; as a pattern, it may also be a single file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(bytes_per_batch)).parquet(pattern)
