@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -239,6 +240,25 @@ def test_names_of_side_matter_do_not_drop_the_article(page):
     assert extraction.main_text(page.format(menu=menu, side=side, text=LONG * 5)) == f"{LONG * 5}{LONG * 5}".strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Headline.</h1><p>{text}</p></div><div class=comments><p>{long}</p><p>{long}</p></div>",
+    "<article><h1>Headline.</h1><p>{text}</p><section id=comments><p>{long}</p><p>{long}</p></section></article>",
+    "<div class='cookie-notice'><p>{long}</p></div><div><h1>Headline.</h1><p>{text}</p></div>",
+    "<div id=cookieNotice><p>{long}</p></div><div class=post><h1>Headline.</h1><p>{text}</p></div><ol class=comment-list><li>{long}</li></ol>",
+    "<h1>Headline.</h1><div id=side-effects><p>{text}</p></div><aside>{long}</aside>",
+    "<h1>Headline.</h1><div class=search-history><p>{text}</p></div><div role=navigation>{long}</div>",
+])
+def test_side_matter_goes_however_long_it_is(page):
+    assert extraction.main_text(page.format(text=LONG * 2, long=LONG * 9)) == f"Headline. {LONG * 2}".strip()
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.monotonic()
+    assert extraction.main_text("<div>" * 10_000 + "word") == "word"
+    assert extraction.main_text("<div>a, b<span>" * 10_000).count("a, b") == 10_000
+    assert time.monotonic() - start < 5
+
+
 def test_short_article_stays_without_a_long_footer():
     assert extraction.main_text(f"<article><h1>Short.</h1><p>One line.</p></article><footer>{LONG * 3}</footer>") == "Short. One line."
 
