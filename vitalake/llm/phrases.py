@@ -31,9 +31,9 @@ SUBSUMED_PERCENT = 50
 NO_LANGUAGE = "und"
 END = b"\xff"  # ends a piece of text; no UTF-8 text has this byte
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 BYTES_AT_ONCE = 1 << 21
-BUCKET_WORDS = 1 << 21
+BUCKET_WORDS = 1 << 20
 SAMPLED_TEXTS = 2000
 LEAST_SHARE = 1e-4  # of all words, from which on a word counts as common
 SCALE = 1_000_000
@@ -64,8 +64,8 @@ def count_stripes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def deal_stripes(buckets: int, shares: dict[tuple[str, bytes], float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows ``lang, bucket, words, stripes`` from batches of ``lang, text``. ``stripes``
-    are flat rows of four numbers, words by their place in ``words`` from 1 on."""
+    """Rows ``lang, bucket, words, stripes`` from batches of ``lang, text``. ``stripes`` are
+    flat rows of four numbers, words by their place in ``words`` (one text) from 1 on."""
 
     def rows(lang: str, words: list[bytes]) -> pd.DataFrame:
         distinct, stripes = count_stripes(words)
@@ -82,7 +82,7 @@ def deal_stripes(buckets: int, shares: dict[tuple[str, bytes], float]) -> Callab
             if used[0]:
                 used, places = np.concatenate([[0], used]), places + 1
             coded = np.column_stack([places.reshape(-1, 3), rows[:, 3]]).astype(np.int32)
-            out.append((lang, b, distinct[used[1:]], coded.ravel()))
+            out.append((lang, b, b" ".join(distinct[used[1:]]), coded.ravel()))
         return pd.DataFrame(out, columns=["lang", "bucket", "words", "stripes"])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,16 +117,17 @@ def merge_stripes(buckets: int, shares: dict[tuple[str, bytes], float], min_coun
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lang = key[0]
-        codes, words = pd.factorize(np.concatenate([np.array([END], object), *rows["words"]]))
-        starts = np.cumsum([1, *rows["words"].map(len)])
-        stripes = []
-        for start, end, flat in zip(starts, starts[1:], rows["stripes"]):
-            coded = np.asarray(flat, np.int64).reshape(-1, 4)
-            coded[:, :3] = np.concatenate([[0], codes[start:end]])[coded[:, :3]]
-            stripes.append(coded)
-        first, second, third, n = np.concatenate(stripes).T
-        size = len(words)
-        pairs, at = np.unique(first * size + second, return_inverse=True)
+        codes: dict[bytes, int] = {END: 0}
+        stripes = np.empty((4, sum(map(len, rows["stripes"])) // 4), np.int32)
+        end = 0
+        for text, flat in zip(rows["words"], rows["stripes"]):
+            places = np.array([0, *(codes.setdefault(w, len(codes)) for w in text.split(b" "))], np.int32)
+            coded = np.asarray(flat).reshape(-1, 4).T
+            start, end = end, end + coded.shape[1]
+            stripes[:3, start:end], stripes[3, start:end] = places[coded[:3]], coded[3]
+        first, second, third, n = stripes
+        words, size = np.array(list(codes), object), len(codes)
+        pairs, at = np.unique(first.astype(np.int64) * size + second, return_inverse=True)
         triples, place = np.unique(at * size + third, return_inverse=True)
         pair_n, triple_n = (np.bincount(i, n).astype(np.int64) for i in (at, place))
         first, second, pair_of, third = pairs // size, pairs % size, triples // size, triples % size
@@ -172,7 +173,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), whole_text().cast("binary").alias("text"))
     words, shares = common_words(texts, docs.count())
     buckets = max(1, math.ceil(words / BUCKET_WORDS))
-    stripes = texts.mapInPandas(deal_stripes(buckets, shares), "lang string, bucket long, words array<binary>, stripes array<int>")
+    stripes = texts.mapInPandas(deal_stripes(buckets, shares), "lang string, bucket long, words binary, stripes array<int>")
     parts = stripes.groupBy("lang", "bucket").applyInPandas(merge_stripes(buckets, shares, min_count), "lang string, phrase binary, n long, longer long")
     sums = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"), F.max("longer").alias("longer"))
     return stored(sums.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts")
