@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,14 @@ from vitalake.jobs.common import RawTables
 from vitalake.jobs.runs import build_curated_lake
 from vitalake.operators import activity, merge, quality, sessions, uploads
 from vitalake.operators.exports import FORMATS, parse_daily_exports
+from vitalake.plans import keyed
 from vitalake.plans.audit import zone_row_counts
 from vitalake.session import new_work_folder
 from vitalake.sources.lake import Zones
 from vitalake.sources.raw_zone import HEALTH, WORKOUTS
+from vitalake.streaming.readings import batch_increment
+
+OBJECTS_PER_BUCKET = 200_000  # of a new merged table
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -184,14 +190,27 @@ def _sessions(spark: SparkSession, folder: str) -> DataFrame:
     return merge.upsert_workout_sessions(raw.files, raw.lines)
 
 
-def upsert_health_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged health table, stored keyed by account and timestamp and read back."""
-    return _write_table(spark, _health(spark, folder), "merged-health")
+def _buckets(files: DataFrame) -> int:
+    """Enough buckets for a new table that a merge of few uploads rewrites little of it."""
+    return math.ceil((1 + files.count()) / OBJECTS_PER_BUCKET)
+
+
+def upsert_health_by_timestamp(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merges every uploaded health row into the table stored at ``table``, keyed by account
+    and timestamp, and returns that table. Without a path the table is a new one."""
+    raw = RawTables(spark, folder)
+    merged = keyed.health_table(spark, table or new_work_folder(spark, "merged-health"), _buckets(raw.files))
+    merged.merge(merge.health_versions(raw.files, raw.lines))
+    return merged.read().select(*merge.merged_columns(HEALTH, merge.HEALTH_KEY))
 
 
-def upsert_workout_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged sessions table, stored keyed by account, start and type and read back."""
-    return _write_table(spark, _sessions(spark, folder), "merged-sessions")
+def upsert_workout_sessions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merges every uploaded workout into the table stored at ``table``, keyed by account,
+    start and type, and returns that table. Without a path the table is a new one."""
+    raw = RawTables(spark, folder)
+    merged = keyed.sessions_table(spark, table or new_work_folder(spark, "merged-sessions"), _buckets(raw.files))
+    merged.merge(merge.session_versions(raw.files, raw.lines))
+    return merged.read().select(*merge.merged_columns(WORKOUTS, merge.SESSION_KEY))
 
 
 def daily_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +301,10 @@ def workout_stream_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_missing_workout_energy(spark: SparkSession, folder: str) -> DataFrame:
     """The active energy of workouts that lack it, estimated from their duration."""
     return sessions.estimate_energy(upsert_workout_sessions(spark, folder))
+
+
+def fill_health_gaps_from_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Active energy, heart rates and stand hours per account and day: from the export where
+    the day has one, otherwise from the stream."""
+    readings = batch_increment(RawTables(spark, folder).stream_records)
+    return activity.fill_days_from_stream(_health(spark, folder), readings)

@@ -57,6 +57,35 @@ def daily_heart_rate_range(health: DataFrame) -> DataFrame:
     return d.select("account_id", "day", "hr_max", "hr_min", ((_c("hr_max") + _c("hr_min")) / 2.0).alias("hr_midrange"), "rows")
 
 
+def fill_days_from_stream(health: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per account and day with exported health rows or streamed ``readings``.
+
+    A day with exported rows takes all its values from them, even those that are null
+    there; the stream fills only days without any. ``readings`` are distinct and carry
+    ``account_id, local_day, metric, qty``.
+    """
+    day = ["account_id", "day"]
+    exported = health.groupBy("account_id", F.to_date("date").alias("day")).agg(
+        exact_sum(kj_to_kcal(_c("active_energy_kj"))).alias("active_kcal"),
+        F.max("heart_rate_max_bpm").alias("hr_max"),
+        F.min("heart_rate_min_bpm").alias("hr_min"),
+        exact_sum(_c("apple_stand_hour_hours")).alias("stand_hours"),
+    )
+
+    def of(metric: str) -> F.Column:
+        return F.when(_c("metric") == metric, _c("qty"))
+
+    streamed = readings.groupBy("account_id", _c("local_day").alias("day")).agg(
+        kj_to_kcal(exact_sum(of("active_energy"))).alias("active_kcal"),
+        F.max(of("heart_rate")).alias("hr_max"),
+        F.min(of("heart_rate")).alias("hr_min"),
+        exact_sum(of("stand_hour")).alias("stand_hours"),
+    )
+    values = F.struct("source", "active_kcal", "hr_max", "hr_min", "stand_hours")
+    both = exported.withColumn("source", F.lit("export")).unionByName(streamed.withColumn("source", F.lit("stream")))
+    return both.groupBy(*day).agg(F.min_by(values, "source").alias("_day")).select(*day, "_day.*")  # "export" comes first
+
+
 def daily_walking_summary(health: DataFrame) -> DataFrame:
     return health.groupBy("account_id", F.to_date("date").alias("day")).agg(
         r2(exact_sum(_c("walking__running_distance_km"))).alias("distance_km"),

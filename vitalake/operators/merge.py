@@ -23,7 +23,7 @@ SESSION_KEY = ("account_id", "start", "workout_type")
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row greatest in ``order``."""
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values]))
+    best = F.max(F.struct(*dict.fromkeys([*order, *values])))
     return df.groupBy(*keys).agg(best.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
@@ -31,11 +31,13 @@ def merge_keyed(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Upsert: rows of ``updates`` replace ``target`` rows with the same key when they
-    are greater in ``order``; new keys are inserted. Returns keys, order and values."""
-    cols = list(dict.fromkeys([*keys, *order, *values]))
-    both = target.select(*cols).unionByName(updates.select(*cols))
-    kept = list(dict.fromkeys([*order, *values]))
-    return latest_per_key(both, keys, order, kept)
+    are greater in ``order``; new keys are inserted. Returns keys and values."""
+    return latest_per_key(target.unionByName(updates), keys, order, values)
+
+
+def merged_columns(dataset: str, key: Sequence[str]) -> list[str]:
+    """The columns of a merged table: its key, then the measures."""
+    return [*key, *_values(dataset, key)]
 
 
 def _values(dataset: str, key: Sequence[str]) -> list[str]:
@@ -58,12 +60,11 @@ def upsert_health_by_timestamp(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Health rows merged to one row per account and timestamp, latest upload winning."""
     values = _values(HEALTH, HEALTH_KEY)
     merged = latest_per_key(health_versions(files, lines), HEALTH_KEY, LINEAGE_ORDER, values)
-    return merged.select(*HEALTH_KEY, *values)
+    return merged.select(*merged_columns(HEALTH, HEALTH_KEY))
 
 
 def upsert_workout_sessions(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Sessions merged to one row per account, start and type, latest upload winning."""
     values = _values(WORKOUTS, SESSION_KEY)
     merged = latest_per_key(session_versions(files, lines), SESSION_KEY, LINEAGE_ORDER, values)
-    cols = ["account_id", "start", "workout_type", *[v for v in values]]
-    return merged.select(*cols)
+    return merged.select(*merged_columns(WORKOUTS, SESSION_KEY))
