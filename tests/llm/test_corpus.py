@@ -195,6 +195,18 @@ def test_machine_learns_pairs_of_terms(spark):
     assert machine.score([1, 3]) > 0.7 and max(machine.score(r) for r in ([0, 2], [1, 2], [0, 3])) < 0.3
 
 
+def test_copies_of_a_text_count_once(spark):
+    """Made-up texts: a toxic one of many words fills half the rows; the insult is in few others."""
+    copied = " ".join(f"word{i}" for i in range(3000))
+    texts = [copied] * 150 + [f"plain text {i % 97} {i % 89}" + " you grobian" * (i % 5 == 0) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.expr("doc_id < 150 or text like '%grobian'")).cast("int").alias("toxic"))
+    score = toxicity.toxicity_score(toxicity.train_toxicity(docs, labels))
+    unseen = spark.createDataFrame([("a grobian",), ("a text",)], "text string")
+    insult, plain = (r[0] for r in unseen.select(score).collect())
+    assert insult >= 0.7 > 0.3 > plain
+
+
 def test_toxicity_of_unseen_documents(spark, docs):
     text = F.concat(F.coalesce("text", F.lit("")), F.when(F.col("kept") % 3 == 0, " you grobian").otherwise(""))
     marked = docs.withColumn("text", text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,9 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with stand-ins for personal data. The stand-ins' key comes from the
-    environment variable PERSONAL_DATA_KEY."""
-    secret = os.environ.get("PERSONAL_DATA_KEY", "stand-ins")
+    environment variable PERSONAL_DATA_KEY; without it each call draws a new one, and its
+    stand-ins match those of no other call."""
+    secret = os.environ.get("PERSONAL_DATA_KEY") or secrets.token_hex(32)
     return personal_data.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), secret)
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import whole_text
+from vitalake.llm.tables import stored, whole_text
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5)
@@ -100,13 +100,18 @@ def fit_machine(rows: list[list[int]], labels: np.ndarray, buckets: list[int], e
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> FactorizationMachine:
     """Learn from about ``max_rows`` random ``labels`` (``doc_id, toxic``) of documents.
 
-    Null labels and labels without a document are left out. Without labels of both
+    Equal texts count once, with the label of the smallest ``doc_id``, so that no text that
+    was copied often decides which terms matter. Null labels and labels without a document
+    are left out; of a document with several labels each counts. Without labels of both
     kinds the machine gives every document the share of toxic labels.
     """
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     share = int(1_000_000 * min(1.0, max_rows / max(1, known.count())))
     sample = known.where(F.pmod(F.xxhash64(F.lit(5), "_id"), F.lit(1_000_000)) < share)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    of_text = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).groupBy(F.xxhash64("text"))
+    distinct = stored(of_text.agg(F.min(F.struct("_id", "toxic")).alias("first")).select("first.*"), "labels-of-distinct-texts")
+    labelled = texts.join(F.broadcast(distinct), F.col("doc_id") == F.col("_id")).select("text", "toxic")
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict[str, tuple[int, ...]] = {}
