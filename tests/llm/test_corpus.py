@@ -93,9 +93,40 @@ def test_exact_copies(texts, docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
-def test_directory_splits_only_full_buckets():
-    directory = exact_copies.split_buckets({0: 9, 1: 1, 7: 3}, 3, limit=4)
-    assert directory[0] != directory[1] and directory[4:] == [directory[4]] * 4
+def test_directory_splits_only_full_buckets(spark):
+    rng = random.Random(5)
+    keys = [rng.getrandbits(57) for _ in range(40)] + [rng.getrandbits(60) for _ in range(60)]  # the first eighth is crowded
+    table = spark.createDataFrame([(k, str(k)) for k in keys + keys[:30]], "key long, digest string")
+    directory, depth = exact_copies.build_directory(table, 130, limit=4)
+
+    def bucket_of(key: int, node: int = 1, bits: int = 0) -> int:
+        held = [k for k in keys if (k + (1 << 60)) >> (60 - bits) == node]
+        if len(held) <= 4 or bits == depth:
+            return node
+        return bucket_of(key, 2 * node + (key >> (59 - bits) & 1), bits + 1)
+
+    found = {r["slot"]: r["bucket"] for r in directory.collect()}
+    assert found == {k >> (60 - depth): bucket_of(k) for k in keys}
+
+
+def test_texts_that_share_a_key_form_a_chain(spark):
+    """Digests are made up so that two texts meet in one key."""
+    rows = [(1, 10, 5, "aa", 7, 1), (2, 11, 9, "ab", 7, 1), (3, 12, 6, "aa", 7, 1), (20, 13, 6, "aa", 7, 1), (4, 14, 1, "cc", 8, 1)]
+    entries = spark.createDataFrame(rows, "_row long, doc_id long, chars int, digest string, key long, bucket long")
+    chains = {r["key"]: {(e["digest"], e["keep_id"], e["group_size"]) for e in r["chain"]} for r in exact_copies.build_index(entries).collect()}
+    assert chains == {7: {("aa", 12, 3), ("ab", 11, 1)}, 8: {("cc", 14, 1)}}
+
+
+def test_extra_columns_may_have_any_names(spark):
+    names = ["doc_id", "text", "source", "_row", "document", "copies", "kept", "key", "bucket", "first_row", "size"]
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text, "a", *range(8)), (2, text, "a", *range(8))], names)
+    for drop in (exact_copies.drop_exact_copies, simhash.drop_near_copies):
+        assert [tuple(r) for r in drop(docs).collect()] == [(1, text, "a", *range(8))]
+    mixed = mixing.take_mix(docs)
+    assert mixed.columns == names and sorted(tuple(r) for r in mixed.collect()) == sorted(tuple(r) for r in docs.collect())
+    found = [exact_copies.find_exact_copies(docs), simhash.find_near_copies(docs), mixing.mix_sources(docs)]
+    assert [r.count() for r in found] == [2, 2, 2]
 
 
 def plain_fingerprint(text: str) -> int:

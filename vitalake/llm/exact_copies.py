@@ -3,12 +3,14 @@
 The index holds one entry for each distinct text: the document that stays and how many
 share the text. Entries lie in buckets of the shared folder. A directory maps the first
 bits of an entry's key to its bucket; a bucket that overflows splits in two, and the
-directory doubles whenever a split needs one bit more. Tasks own ranges of buckets, so
-no two write the same one. Entries with one key but different texts form a chain, and a
-lookup compares the bytes of the digest along it.
-
-Copies are summed up before the shuffle, so a text that fills a third of the corpus is
-still one entry.
+directory is as deep as the deepest split may need. It is a table like any other, so it
+grows with the corpus without passing through the driver. Every document finds its
+bucket through it. Tasks own ranges of buckets, so no two write the same one. They chain
+texts that share a key and tell them apart by the bytes of their digests; a document
+then looks its text up in the chain of its bucket and key.
+
+Copies are summed up in parts before they reach a bucket's owner, so a text that fills a
+third of the corpus arrives as a few entries.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import ROW, numbered, stored, whole_text
+from vitalake.llm.tables import ROW, documents, fields, numbered, stored, whole_text
 
 SPACES = " \t\n\x0b\x0c\r"
 BUCKET_ENTRIES = 4096
 KEY_BITS = 60  # the first 15 hexadecimal digits of the digest
+SPARE_BITS = 3  # by which the directory is deeper than equally full buckets need
+SPREAD = 16  # tasks that sum up the copies of one text
 
 
 def text_digest(column: str = "text") -> Column:
@@ -30,51 +34,49 @@ def text_digest(column: str = "text") -> Column:
     return F.sha2(F.translate(whole_text(column), SPACES, "").cast("binary"), 256)
 
 
-def split_buckets(leaves: dict[int, int], depth: int, limit: int = BUCKET_ENTRIES) -> list[int]:
-    """The directory of an extendible hash table: the bucket of every ``depth``-bit slot.
+def build_directory(keys: DataFrame, rows: int, limit: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
+    """The directory of an extendible hash table, ``slot, bucket``, and its depth in bits.
 
-    ``leaves`` counts the entries of each slot that has any. A bucket is split on its
-    next bit as long as it holds more than ``limit`` entries.
+    ``keys`` holds ``key, digest`` of about ``rows`` rows. A bucket starts as the whole
+    table and is split on its next bit as long as it holds more than ``limit`` different
+    texts. Buckets are numbered as nodes of this tree of splits: 1 is the whole table,
+    and bucket ``b`` splits into ``2 * b`` and ``2 * b + 1``.
     """
-    sums = [0] * (1 << depth) + [leaves.get(i, 0) for i in range(1 << depth)]
-    for i in range((1 << depth) - 1, 0, -1):
-        sums[i] = sums[2 * i] + sums[2 * i + 1]
-    directory, buckets, open_nodes = [0] * (1 << depth), 0, [(1, 0)]
-    while open_nodes:
-        node, used_bits = open_nodes.pop()
-        if sums[node] > limit and used_bits < depth:
-            open_nodes += [(2 * node + 1, used_bits + 1), (2 * node, used_bits + 1)]
-            continue
-        span = 1 << (depth - used_bits)
-        first = node * span - (1 << depth)
-        directory[first : first + span] = [buckets] * span
-        buckets += 1
-    return directory
-
-
-def build_index(entries: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
-    """Chains ``bucket, key, chain`` of the distinct texts among ``entries``
-    (``ROW, doc_id, chars, digest, key``), written in ranges of buckets."""
-    spark = entries.sparkSession
-    texts = stored(
-        entries.groupBy("key", "digest")
-        .agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("best"))
-        .select("key", F.struct("digest", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW}").alias("keep_row"), "group_size").alias("entry")),
-        "distinct-texts",
-    )
-    depth = max(1, math.ceil(math.log2(max(1, texts.count()) / limit + 1)) + 3)
-    slot = F.shiftright("key", KEY_BITS - depth)
-    leaves = {r["slot"]: r["n"] for r in texts.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()}
-    directory = spark.createDataFrame(list(enumerate(split_buckets(leaves, depth, limit))), "slot long, bucket long")
-    owned = (
-        texts.withColumn("slot", slot)
-        .join(directory, "slot")
-        .groupBy("bucket", "key")
-        .agg(F.collect_list("entry").alias("chain"))
-        .repartitionByRange("bucket", "key")
-        .sortWithinPartitions("bucket", "key")
-    )
-    return stored(owned, "text-index")
+    depth = min(KEY_BITS, max(1, math.ceil(math.log2(rows / limit + 1)) + SPARE_BITS))
+    slots = keys.select(F.shiftright("key", KEY_BITS - depth).alias("slot"), "key", "digest").distinct().groupBy("slot").agg(F.count("*").alias("texts"))
+    slots = stored(slots, "index-slots")
+    node = F.expr(f"shiftright(slot + {1 << depth}, {depth} - bits)")
+    paths = slots.select("slot", "texts", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("bits")).withColumn("node", node)
+    overfull = paths.groupBy("node").agg(F.sum("texts").alias("texts")).where(F.col("texts") > limit).select("node")
+    # whatever holds an overfull bucket is overfull too, so their number is the bits used
+    used = paths.join(overfull, "node", "left_semi").groupBy("slot").agg(F.count("*").cast("int").alias("bits"))
+    directory = slots.join(used, "slot", "left").select("slot", F.coalesce("bits", F.lit(0)).alias("bits")).select("slot", node.alias("bucket"))
+    return directory, depth
+
+
+def chained(copies: Column) -> Column:
+    """The chain of a key: one entry for each different text among summed-up ``copies``."""
+
+    def entry(digest: Column) -> Column:
+        same = F.filter(copies, lambda c: c["digest"] == digest)
+        best = F.array_min(F.transform(same, lambda c: c["best"]))
+        return F.struct(
+            digest.alias("digest"),
+            best["doc_id"].alias("keep_id"),
+            best[ROW].alias("keep_row"),
+            F.aggregate(same, F.lit(0).cast("long"), lambda total, c: total + c["n"]).alias("group_size"),
+        )
+
+    return F.transform(F.array_distinct(F.transform(copies, lambda c: c["digest"])), entry)
+
+
+def build_index(entries: DataFrame) -> DataFrame:
+    """The chains ``bucket, key, chain`` of ``entries`` (``ROW, doc_id, chars, digest, key,
+    bucket``), in files that each hold a range of buckets."""
+    best = F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    copies = entries.groupBy("bucket", "key", "digest", (F.col(ROW) % SPREAD).alias("part")).agg(F.count("*").alias("n"), best.alias("best"))
+    chains = copies.groupBy("bucket", "key").agg(chained(F.collect_list(F.struct("digest", "n", "best"))).alias("chain"))
+    return stored(chains.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index")
 
 
 def find_exact_copies(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
@@ -85,22 +87,23 @@ def find_exact_copies(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame
     ``doc_id`` each count and get a row, and only one of them is kept. An empty table
     gives an empty result.
     """
-    return judged_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), limit).drop(ROW)
+    return judged_rows(docs.select("doc_id", "text").withColumn(ROW, F.monotonically_increasing_id()), limit).drop(ROW)
 
 
 def judged_rows(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
     """The result of ``find_exact_copies`` with the number ``ROW`` that each document has."""
     digest = F.col("digest")
-    entries = stored(
+    digests = stored(
         docs.select(ROW, "doc_id", F.char_length(whole_text()).alias("chars"), text_digest().alias("digest")).withColumn(
             "key", F.conv(F.substring(digest, 1, KEY_BITS // 4), 16, 10).cast("long")
         ),
         "text-digests",
     )
-    index = build_index(entries, limit).select("key", "chain")
+    directory, depth = build_directory(digests.select("key", "digest"), digests.count(), limit)
+    entries = stored(digests.withColumn("slot", F.shiftright("key", KEY_BITS - depth)).join(directory, "slot").drop("slot"), "addressed-texts")
     found = F.filter("chain", lambda e: e["digest"] == digest)[0]
     return (
-        entries.join(index, "key")
+        entries.join(build_index(entries), ["bucket", "key"])
         .withColumn("found", found)
         .select(
             ROW,
@@ -116,4 +119,5 @@ def judged_rows(docs: DataFrame, limit: int = BUCKET_ENTRIES) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
     rows = numbered(docs)
-    return rows.join(judged_rows(rows).where("kept").select(ROW), ROW, "left_semi").select(*docs.columns)
+    kept = judged_rows(fields(rows, "doc_id", "text")).where("kept").select(ROW)
+    return documents(rows.join(kept, ROW, "left_semi"))

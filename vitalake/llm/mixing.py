@@ -20,7 +20,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import ROW, WORD, numbered, stored, whole_text
+from vitalake.llm.tables import ROW, WORD, documents, fields, numbered, stored, whole_text
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     adds no words. Rows that repeat a ``doc_id`` queue separately. The order depends on
     ``doc_id``, or on the text where that is null, so reruns agree. An empty table gives an empty result.
     """
-    return mixed_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), weights, max_repeats).drop(ROW)
+    return mixed_rows(docs.select("doc_id", "source", "text").withColumn(ROW, F.monotonically_increasing_id()), weights, max_repeats).drop(ROW)
 
 
 def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -197,5 +197,5 @@ def last_finish_time(timed: DataFrame, budget: int, max_repeats: int, slots: int
 def take_mix(docs: DataFrame) -> DataFrame:
     """The documents in the mix, each as often as it is taken, with their columns."""
     rows = numbered(docs)
-    copies = mixed_rows(rows).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
-    return rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mixed_rows(fields(rows, "doc_id", "source", "text")).where("copies > 0").select(ROW, "copies")
+    return documents(rows.join(copies, ROW).select("document", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.graph import connected_components
-from vitalake.llm.tables import ROW, numbered, stored, whole_text
+from vitalake.llm.tables import ROW, documents, fields, numbered, stored, whole_text
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -99,7 +99,7 @@ def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words
     link like any other. Null texts count as empty. An empty table gives an empty result.
     """
-    return grouped_rows(docs.withColumn(ROW, F.monotonically_increasing_id()), words, max_bits).drop(ROW, "first_row")
+    return grouped_rows(docs.select("doc_id", "text").withColumn(ROW, F.monotonically_increasing_id()), words, max_bits).drop(ROW, "first_row")
 
 
 def grouped_rows(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -118,5 +118,5 @@ def grouped_rows(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MA
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near copies, with all its columns."""
     rows = numbered(docs)
-    kept = grouped_rows(rows, words, max_bits).where(F.col(ROW) == F.col("first_row")).select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    kept = grouped_rows(fields(rows, "doc_id", "text"), words, max_bits).where(F.col(ROW) == F.col("first_row")).select(ROW)
+    return documents(rows.join(kept, ROW, "left_semi"))

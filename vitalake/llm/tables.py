@@ -43,9 +43,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The stored rows with a unique number each, ``ROW``. Decisions about rows are joined
-    back on it, as ``doc_id`` may be null or repeated."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    """The stored rows, each as one ``document`` with a unique number, ``ROW``. Decisions
+    about rows are joined back on it, as ``doc_id`` may be null or repeated. The columns of
+    a document lie apart, so they may have any names."""
+    return stored(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("document")), "numbered-rows")
+
+
+def fields(rows: DataFrame, *names: str) -> DataFrame:
+    """``ROW`` and some columns of numbered documents."""
+    return rows.select(ROW, *[F.col("document")[name].alias(name) for name in names])
+
+
+def documents(rows: DataFrame) -> DataFrame:
+    """Numbered documents with their own columns again."""
+    return rows.select("document.*")
 
 
 def whole_text(column: str = "text") -> Column:
