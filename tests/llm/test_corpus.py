@@ -394,3 +394,11 @@ def test_empty_tables(spark, docs):
         neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_cells_of_fingerprints_are_not_broadcast(spark, tmp_path):
+    """A small file of fingerprints still makes many rows, too many for one machine."""
+    path = str(tmp_path / "fingerprints")
+    spark.range(5000).select(F.col("id").alias("node"), F.xxhash64("id").alias("bits")).write.parquet(path)
+    pairs = simhash.close_fingerprints(spark.read.parquet(path))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,9 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
 
     Links are rewired to ever smaller neighbours, in turn from every node to its larger
     and its smaller ones, until each component is a star around its smallest node. The
-    number of steps grows with the logarithm of the number of nodes.
+    number of steps grows with the logarithm of the number of nodes. Both sides of every
+    join are shuffled, as well-compressed files hide how much a broadcast would put into
+    the memory of the driver.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), name)
     before = None
@@ -26,9 +28,9 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         both = edges.union(edges.select("near", "node"))
         low = both.groupBy("node").agg(F.min("near").alias("low")).select(F.col("node").alias("via"), F.least("node", "low").alias("low"))
         # every larger neighbour moves on to the smallest one that its neighbour knows
-        larger = both.join(low, both["node"] == low["via"]).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+        larger = both.join(low.hint("merge"), both["node"] == low["via"]).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
         # every smaller neighbour and the node itself move on to the node's smallest neighbour
         least = larger.groupBy("node").agg(F.min("near").alias("low"))
-        linked = larger.join(least, "node")
+        linked = larger.join(least.hint("merge"), "node")
         smaller = linked.where("near <> low").select(F.col("near").alias("node"), F.col("low").alias("near"))
         edges = stored(smaller.union(least.select("node", "low")).distinct(), name)

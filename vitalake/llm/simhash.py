@@ -87,7 +87,9 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Dat
     equal_so_far = sum((changed.bitwiseAND(F.lit(m)).eqNullSafe(F.lit(0)) & (F.lit(g) <= F.col("x.last"))).cast("int") for g, m in enumerate(masks))
     near = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= max_bits
     same_cell = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.last") == F.col("y.last"))
-    return x.join(y, same_cell & (F.col("x.bits") < F.col("y.bits")) & near & (equal_so_far == groups - max_bits)).select(
+    # A fingerprint has a row in each of many cells, which the size of the stored table does
+    # not show: both sides are shuffled, never collected for a broadcast.
+    return x.join(y.hint("merge"), same_cell & (F.col("x.bits") < F.col("y.bits")) & near & (equal_so_far == groups - max_bits)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     )
 
@@ -108,9 +110,9 @@ def grouped_rows(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MA
     printed = stored(docs.select(ROW, "doc_id", fingerprint(words=words).alias("bits")), "fingerprints")
     nodes = stored(printed.groupBy("bits").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("node")), "distinct-fingerprints")
     found = connected_components(close_fingerprints(nodes, max_bits), "near-copies")
-    named = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("first"))
+    named = nodes.join(found.hint("merge"), "node", "left").select("bits", F.coalesce("component", "node").alias("first"))
     bits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return printed.join(named, "bits").select(
+    return printed.join(named.hint("merge"), "bits").select(
         ROW, "doc_id", bits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"), F.col(f"first.{ROW}").alias("first_row")
     )
 
