@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.rawzone import HEALTH_CSV, HEALTH_KEY, WORKOUTS_CSV, WORKOUTS_KEY, raw_tables, sample_day
 from vitalake.operators.curate import curate_health, curate_workouts, curate_workouts_joined
 from vitalake.operators.exports import clean_exports, parse_daily_exports
-from vitalake.operators.quality import export_header_check, rejected_export_files
+from vitalake.operators.quality import export_header_check, invalid_duration_sessions, rejected_export_files
 from vitalake.sources.raw_zone import HEALTH, WORKOUTS, current_objects
 
 
@@ -192,3 +192,21 @@ def test_cells_of_any_size_do_not_stop_the_job(spark):
         cleaned = clean_exports(files, lines.where("line_no <= 2").withColumn("line", text), WORKOUTS)
         curated = curate_workouts(cleaned, ("account_id",)).collect()
         assert len(curated) == 1 and ok(curated[0]["energia_ativa_kcal"])
+
+
+def test_all_checks_of_a_report_share_one_shuffle_of_the_lines(spark, tmp_path):
+    files, lines = sample_day(spark)
+    files.write.parquet(str(tmp_path / "files"))
+    lines.write.parquet(str(tmp_path / "lines"))
+    files, lines = spark.read.parquet(str(tmp_path / "files")), spark.read.parquet(str(tmp_path / "lines"))
+    before = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any real size
+    try:
+        found = invalid_duration_sessions(parse_daily_exports(files, lines, WORKOUTS))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before[0])
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[1])
+    reads = [part for part in plan.split("FileScan parquet")[1:] if "GreaterThan(line_no,1)" in part.splitlines()[0]]
+    assert len(reads) == 1, plan
