@@ -5,8 +5,7 @@ before either write, cleaned rows are stored in their own date partitions (a nex
 row lands in the next day), curation reads back exactly the requested day partitions,
 and the catalog is refreshed last. Any failing step raises and stops the run.
 
-Each written DataFrame is checkpointed once to the shared checkpoint folder, so the
-write and the per-partition report read the same materialised rows instead of
+Each written DataFrame is stored once in the shared folder, so the write and the per-partition report read the same materialised rows instead of
 re-running the cleaning.
 """
 
@@ -16,6 +15,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators.curate import curate_health, curate_workouts
@@ -28,12 +28,13 @@ from vitalake.sources.lake import (
     partition_counts,
     read_zone,
     scan_day_partition,
+    stored,
     table_path,
     table_schema,
     write_cleaned,
     write_curated,
 )
-from vitalake.sources.raw_zone import HEALTH, WORKOUTS
+from vitalake.sources.raw_zone import HEALTH, WORKOUTS, daily_exports
 
 MODES = ("append", "replace")
 TABLE_NAMES = ("cleaned_health", "cleaned_workouts", "curated_health", "curated_workouts")
@@ -45,8 +46,14 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 def exports_for_days(files: DataFrame, lines: DataFrame, days: Iterable[date]) -> tuple[DataFrame, DataFrame]:
-    """Cleaned health and workout rows of the current exports named for ``days``."""
+    """Cleaned health and workout rows of the current exports named for ``days``.
+
+    The objects of those days are stored first. Spark then knows how few they are and sends
+    their ids to the lines, instead of shuffling every line of the raw zone.
+    """
     wanted = sorted(set(days))
+    named = stored(daily_exports(files).where(F.col("name_day").isin(wanted)).select("file_id"), "wanted-exports")
+    lines = stored(lines.join(named, "file_id", "left_semi"), "wanted-lines")
     return clean_exports(files, lines, HEALTH, days=wanted), clean_exports(files, lines, WORKOUTS, days=wanted)
 
 
@@ -73,7 +80,7 @@ def run_cleaned_days(
         workouts = workouts.where(day_filter(days))
     written = {}
     for table, df in (("cleaned_health", health), ("cleaned_workouts", workouts)):
-        df = df.checkpoint()
+        df = stored(df, table)
         write_cleaned(df, table_path(zones, table), mode)
         if mode == "replace":
             empty_days(df, table_path(zones, table), days)
@@ -83,7 +90,7 @@ def run_cleaned_days(
         ("curated_workouts", "cleaned_workouts", curate_workouts),
     ):
         cleaned = scan_day_partition(spark, table_path(zones, source), table_schema(source), days)
-        df = curate(cleaned, keys).checkpoint()
+        df = stored(curate(cleaned, keys), table)
         write_curated(df, table_path(zones, table), mode)
         if mode == "replace":
             empty_days(df, table_path(zones, table), days)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake import schemas
+from vitalake.session import new_work_folder
 
 PARTS = list(schemas.PARTITION_COLUMNS)
 
@@ -95,6 +96,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once to a fresh shared folder and read from there.
+
+    Unlike a checkpoint, this computes the rows once and keeps them compressed, and Spark
+    knows their size when it plans the next step."""
+    path = new_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
     """Writes day-partitioned Parquet.
 
