@@ -16,7 +16,7 @@ from vitalake import schemas
 from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.sources import catalog
-from vitalake.sources.lake import PARTS, Zones, read_zone, replace_partitions, table_path, table_schema
+from vitalake.sources.lake import PARTS, Zones, read_zone, replace_partitions, stored, table_path, table_schema
 from vitalake.sources.raw_zone import HEALTH, WORKOUTS
 
 _SUMMARY_KEY = ("account_id", "tipo_de_exercicio", *PARTS)
@@ -56,11 +56,11 @@ def restate(spark: SparkSession, files: DataFrame, lines: DataFrame, zones: Zone
     """Corrects the tables of ``zones`` to what the current version of every export gives,
     and returns the daily workout summaries that changed."""
     for table, dataset in (("cleaned_health", HEALTH), ("cleaned_workouts", WORKOUTS)):
-        _correct(spark, zones, table, clean_exports(files, lines, dataset).checkpoint())
+        _correct(spark, zones, table, stored(clean_exports(files, lines, dataset), f"wanted-{table}"))
     cleaned = {t: read_zone(spark, table_path(zones, t), table_schema(t)) for t in ("cleaned_health", "cleaned_workouts")}
-    health, workouts = curate_health(cleaned["cleaned_health"]).checkpoint(), curate_workouts(cleaned["cleaned_workouts"]).checkpoint()
-    stored = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
-    changes = summary_changes(stored, workouts).checkpoint()  # before the stored state goes
+    health, workouts = stored(curate_health(cleaned["cleaned_health"]), "wanted-health"), stored(curate_workouts(cleaned["cleaned_workouts"]), "wanted-workouts")
+    before = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
+    changes = stored(summary_changes(before, workouts), "summary-changes")  # before the stored state goes
     _correct(spark, zones, "curated_health", health)
     _correct(spark, zones, "curated_workouts", workouts)
     if database is not None:
