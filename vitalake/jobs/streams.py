@@ -112,7 +112,7 @@ def approx_active_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return readings.approx_active_accounts_daily(_records(spark, folder), raw.files)
 
 
-OBJECTS_PER_BATCH = 100_000
+OBJECTS_PER_BATCH = 10_000_000  # each batch reads the stored lines and rewrites the days it touches
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
