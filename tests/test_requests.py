@@ -3,6 +3,7 @@ simulation of the same rules."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -123,13 +124,60 @@ def simulate(spark, files, lines, requests):
     return out
 
 
+def _counts(df):
+    return Counter({(r.table_name, r.account_id, date(r.year, r.month, r.day) if r.year else None): r.rows for r in df.collect()})
+
+
 def test_replay_matches_literal_simulation(spark):
     files, lines = raw_tables(spark, _objects())
     requests = spark.createDataFrame(_requests(), REQUESTS)
-    got = Counter()
-    for r in final_row_counts(requests, files, lines).collect():
-        d = date(r.year, r.month, r.day) if r.year is not None else None
-        got[(r.table_name, r.account_id, d)] = r.rows
+    got = _counts(final_row_counts(requests, files, lines))
     want = simulate(spark, files, lines, _requests())
     assert got == want
     assert got[("curated_workouts", 1, date(2025, 3, 1))] > 0
+
+
+def test_replay_of_many_requests_and_uploads(spark):
+    # Made-up uploads and runs within a few hours, so that many happen at the same moment.
+    rng = random.Random(1)
+    days = [date(2025, 3, d) for d in (1, 2, 3)]
+    moment = lambda: datetime(2025, 3, 5, rng.randrange(24))
+    objects = []
+    for i in range(40):
+        account, day, spill = rng.randint(1, 3), rng.choice(days), rng.random() < 0.4
+        if rng.random() < 0.5:
+            key, text = f"HealthAutoExport-{day}-{day}.csv", _health(day, range(rng.randint(0, 3)), spill)
+        else:
+            types = rng.choices(["Run", "Walk", "Yoga", "NA"], k=rng.randint(0, 3))
+            key, text = f"Workouts-{day:%Y%m%d}_000000-{day:%Y%m%d}_235959.csv", _workouts(day, types, spill)
+        objects.append((i, account, f"raw/{account}/{key}", moment(), text))
+    requests = [
+        (i, moment(), rng.choice([None, 1, 2, 3]), rng.choice(days), rng.choice(days), rng.choice(["append"] * 6 + ["replace", None]), None)
+        for i in range(40)
+    ]
+    files, lines = raw_tables(spark, objects)
+    got = _counts(final_row_counts(spark.createDataFrame(requests, REQUESTS), files, lines))
+    assert got == simulate(spark, files, lines, requests)
+
+
+def _most_rows(node) -> int:
+    """The most rows that any step of an executed plan gave."""
+    name = node.getClass().getSimpleName()
+    inner = [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else [node.plan()] if name.endswith("QueryStageExec") else []
+    children = node.children()
+    inner += [children.apply(i) for i in range(children.size())]
+    rows = node.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner)])
+
+
+def test_requests_for_all_accounts_are_not_paired_with_uploads(spark):
+    # Made-up: 300 accounts with one export each, and 300 runs over that day for all of them.
+    day, n = date(2025, 3, 1), 300
+    key = f"HealthAutoExport-{day}-{day}.csv"
+    files, lines = raw_tables(spark, [(i, i, f"raw/{i}/{key}", "2025-03-02 01:00:00", _health(day, [1])) for i in range(n)])
+    requests = [(i, datetime(2025, 3, 3), None, day, day, "append", None) for i in range(n)]
+    df = final_row_counts(spark.createDataFrame(requests, REQUESTS), files, lines)
+    got = {tuple(r) for r in df.select("table_name", "day", "rows").distinct().collect()}
+    assert got == {("cleaned_health", 1, n), ("cleaned_health", None, n), ("curated_health", 1, n * (n + 1) // 2)}
+    df.collect()
+    assert 0 < _most_rows(df._jdf.queryExecution().executedPlan()) < 20 * n
