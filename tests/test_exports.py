@@ -101,7 +101,7 @@ def test_rejections_and_reasons(spark):
     parsed = [parse_daily_exports(files, lines, ds) for ds in (HEALTH, WORKOUTS)]
     rejected = {r.file_id: (r.reason, r.bad_cells) for r in rejected_export_files(parsed).collect()}
     assert rejected == {1: ("missing_column", 0), 2: ("repeated_column", 0), 3: ("bad_time", 1), 4: ("empty", 0)}
-    checks = {r.file_id: r for r in export_header_check(parsed).collect()}
+    checks = {r.file_id: r for r in export_header_check(files, lines).collect()}
     assert checks[1].missing_columns == ["Date"] and not checks[1].accepted
     assert checks[2].repeated_columns == ["Date"]
     assert checks[4].missing_columns is None and checks[4].extra_columns == 0

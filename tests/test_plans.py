@@ -7,6 +7,7 @@ from datetime import date
 
 from tests.rawzone import sample_day
 from vitalake.jobs.common import RawTables
+from vitalake.jobs.reports import export_header_check
 from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.plans.daily import run_daily
@@ -58,3 +59,8 @@ def test_cleaning_drops_unwanted_lines_before_the_parse(spark, tables_small):
     p = plan(clean_exports(raw.files, raw.lines, HEALTH, days=[date(2025, 3, 4)]))
     assert "LeftSemi" in p and "REPARTITION_BY_NUM" not in p
     assert "ShuffledHashJoin" in p
+
+
+def test_header_check_reads_each_table_once(spark, tables_small):
+    p = plan(export_header_check(spark, tables_small))
+    assert p.count("FileScan parquet") == 2 and "Union" not in p
