@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rawzone import HEALTH_CSV, HEALTH_KEY, WORKOUTS_CSV, WORKOUTS_KEY, raw_tables
 from vitalake import schemas
+from vitalake.jobs.streams import _Arrivals
 from vitalake.operators.curate import curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.sources.lake import Zones, read_zone
@@ -74,3 +75,10 @@ def test_earlier_version_in_a_later_batch_takes_over(spark, work_dir):
     rows = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
     counts = {(r["month"], r["day"], r["tipo_de_exercicio"]): r["quantidade_no_dia"] for r in rows.collect()}
     assert counts == {(1, 30, "Run"): 2, (1, 30, "Walk"): 2, (1, 30, "Yoga"): 1, (1, 31, "Run"): 1}
+
+
+def test_a_small_listing_arrives_as_one_batch(spark, tables_small):
+    arrivals, seen = _Arrivals(spark, tables_small, "one-batch"), []
+    arrivals.ingest.add_batch = lambda files, batch_id: seen.append((batch_id, files.count()))
+    arrivals.arrive(arrivals.files)
+    assert seen == [(0, arrivals.files.count())]

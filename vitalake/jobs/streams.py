@@ -127,7 +127,7 @@ class _Arrivals:
 
     def arrive(self, files: DataFrame) -> None:
         """Lists ``files`` by upload time and ingests them from the checkpoint on."""
-        spool(files, f"{self.work}/listing", "created_at", max(2, math.ceil(files.count() / OBJECTS_PER_BATCH)))
+        spool(files, f"{self.work}/listing", "created_at", max(1, math.ceil(files.count() / OBJECTS_PER_BATCH)))
         stream = file_stream(self.spark, f"{self.work}/listing", schemas.EXPORT_FILES, 1)
         self.ingest.start(stream, f"{self.work}/checkpoints/ingest", None).awaitTermination()
 
