@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tests.rawzone import sample_day
 from vitalake.jobs.common import RawTables
 from vitalake.jobs.reports import export_header_check
+from vitalake.operators import quality
 from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
 from vitalake.plans.daily import run_daily
@@ -64,3 +67,24 @@ def test_cleaning_drops_unwanted_lines_before_the_parse(spark, tables_small):
 def test_header_check_reads_each_table_once(spark, tables_small):
     p = plan(export_header_check(spark, tables_small))
     assert p.count("FileScan parquet") == 2 and "Union" not in p
+
+
+def _joins_in_tasks_of_union(df) -> int:
+    """How many joins run in the same tasks as the union, i.e. with no shuffle in between."""
+    lines = plan(df).splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    top = next(i for i, line in enumerate(lines) if "Union" in line)
+    found, shuffled_at = 0, None
+    for line in lines[top + 1:]:
+        if depth(line) <= depth(lines[top]):
+            break
+        if shuffled_at is not None and depth(line) > shuffled_at:
+            continue
+        shuffled_at = depth(line) if "Exchange" in line else None
+        found += "Join" in line
+    return found
+
+
+@pytest.mark.parametrize("report", [quality.off_day_rows, quality.rejected_export_files])
+def test_kinds_of_exports_are_cleaned_in_tasks_of_their_own(spark, report):
+    assert _joins_in_tasks_of_union(report(quality.parsed_current(*sample_day(spark)))) == 0
