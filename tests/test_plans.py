@@ -85,6 +85,6 @@ def _joins_in_tasks_of_union(df) -> int:
     return found
 
 
-@pytest.mark.parametrize("report", [quality.off_day_rows, quality.rejected_export_files])
+@pytest.mark.parametrize("report", [quality.off_day_rows, quality.negative_measure_rows, quality.rejected_export_files])
 def test_kinds_of_exports_are_cleaned_in_tasks_of_their_own(spark, report):
     assert _joins_in_tasks_of_union(report(quality.parsed_current(*sample_day(spark)))) == 0
