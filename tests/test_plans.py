@@ -3,6 +3,7 @@ runs per row."""
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from vitalake.jobs.reports import export_header_check
 from vitalake.operators import quality
 from vitalake.operators.curate import curate_health, curate_workouts
 from vitalake.operators.exports import clean_exports
-from vitalake.plans.daily import run_daily
+from vitalake.plans.daily import clean_both_kinds, run_daily
 from vitalake.sources.lake import Zones, scan_day_partition
 from vitalake import schemas
 from vitalake.sources.raw_zone import HEALTH, WORKOUTS
@@ -88,3 +89,15 @@ def _joins_in_tasks_of_union(df) -> int:
 @pytest.mark.parametrize("report", [quality.off_day_rows, quality.negative_measure_rows, quality.rejected_export_files])
 def test_kinds_of_exports_are_cleaned_in_tasks_of_their_own(spark, report):
     assert _joins_in_tasks_of_union(report(quality.parsed_current(*sample_day(spark)))) == 0
+
+
+def test_both_kinds_share_one_shuffle_of_the_lines(spark, work_dir):
+    files, lines = sample_day(spark)
+    files.write.parquet(f"{work_dir}/files")
+    lines.write.parquet(f"{work_dir}/lines")
+    both = clean_both_kinds(spark.read.parquet(f"{work_dir}/files"), spark.read.parquet(f"{work_dir}/lines"))
+    assert both.count() == 10
+    both.collect()
+    final = plan(both).split("== Initial Plan ==")[0]
+    # A shuffle that is used again is shown without the scan below it.
+    assert len(re.findall(r"FileScan.*line_no#\d+ > 1\)", final)) == 1

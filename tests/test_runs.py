@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.rawzone import sample_day
+from tests.rawzone import HEALTH_CSV, HEALTH_KEY, raw_tables, sample_day
 from vitalake import schemas
+from vitalake.jobs.runs import build_curated_lake
 from vitalake.plans.daily import run_daily, stored_partition_rows
 from vitalake.sources import catalog
 from vitalake.sources.lake import Zones, read_zone
@@ -88,3 +89,11 @@ def stored_after_one_run(spark, files, lines, root):
     run_daily(spark, files, lines, zones, [D], "append", None)
     curated = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
     return sorted(tuple(r) for r in curated.drop("account_id").collect())
+
+
+def test_a_skipped_day_leaves_out_every_version_of_its_exports(spark, work_dir):
+    uploads = [(10, 1, HEALTH_KEY, "2025-01-31 02:00:00", HEALTH_CSV), (12, 1, HEALTH_KEY, "2025-02-01 02:00:00", HEALTH_CSV)]
+    files, lines = raw_tables(spark, uploads)
+    zones = Zones(work_dir)
+    build_curated_lake(spark, files, lines, zones, skip_day=D)
+    assert stored(spark, zones) == {}

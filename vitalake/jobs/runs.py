@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from vitalake import schemas
 from vitalake.jobs.common import RawTables
 from vitalake.operators.curate import curate_health, curate_workouts
-from vitalake.operators.exports import clean_exports
-from vitalake.plans.daily import days_between, run_daily, stored_partition_rows
+from vitalake.plans.daily import all_exports, days_between, run_daily, stored_partition_rows
 from vitalake.plans.requests import final_row_counts
 from vitalake.plans.restate import restate
 from vitalake.session import new_work_folder
@@ -28,7 +27,7 @@ from vitalake.sources.lake import (
     write_cleaned,
     write_curated,
 )
-from vitalake.sources.raw_zone import HEALTH, WORKOUTS, daily_exports, first_versions
+from vitalake.sources.raw_zone import first_versions
 
 DEFAULT_DAY = date(2025, 6, 15)
 DEFAULT_RANGE = (date(2025, 3, 1), date(2025, 3, 31))
@@ -80,12 +79,9 @@ def backfill_day_range(
 def build_curated_lake(spark: SparkSession, files: DataFrame, lines: DataFrame, zones: Zones, skip_day: date | None = None) -> None:
     """Cleans every current export and curates every day, optionally leaving out the
     exports named for ``skip_day`` and the curated partition of that day."""
-    for dataset, path in ((HEALTH, zones.cleaned_health), (WORKOUTS, zones.cleaned_workouts)):
-        objects = files
-        if skip_day is not None:
-            named = daily_exports(files, dataset).where(F.col("name_day") == F.lit(skip_day)).select("file_id")
-            objects = files.join(named, "file_id", "left_anti")
-        write_cleaned(clean_exports(objects, lines, dataset), path, "append")
+    health, workouts = all_exports(files, lines, skip_day)
+    write_cleaned(health, zones.cleaned_health, "append")
+    write_cleaned(workouts, zones.cleaned_workouts, "append")
     for source, schema, curate, target in (
         (zones.cleaned_health, schemas.CLEANED_HEALTH, curate_health, zones.curated_health),
         (zones.cleaned_workouts, schemas.CLEANED_WORKOUTS, curate_workouts, zones.curated_workouts),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators.curate import curate_health, curate_workouts
-from vitalake.operators.exports import clean_exports
+from vitalake.operators.exports import FORMATS, clean_exports, cleaned_columns, parse_daily_exports
 from vitalake.sources import catalog
 from vitalake.sources.lake import (
     Zones,
@@ -57,6 +57,30 @@ def exports_for_days(files: DataFrame, lines: DataFrame, days: Iterable[date]) -
     return clean_exports(files, lines, HEALTH, days=wanted), clean_exports(files, lines, WORKOUTS, days=wanted)
 
 
+def clean_both_kinds(files: DataFrame, lines: DataFrame, skip_day: date | None = None) -> DataFrame:
+    """Rows of all current health and workout exports, with their ``dataset``, optionally
+    without the exports named for ``skip_day``. Columns of the other kind are null.
+
+    Planned as one table, both kinds share one shuffle of the raw zone's lines. The rows no
+    longer carry the file they were dealt by, so each kind keeps tasks of its own.
+    """
+    kinds = []
+    for dataset, fmt in FORMATS.items():
+        rows = parse_daily_exports(files, lines, dataset).cleaned
+        if skip_day is not None:
+            rows = rows.where(F.col("name_day") != F.lit(skip_day))
+        kinds.append(rows.select(F.lit(dataset).alias("dataset"), *cleaned_columns(fmt)))
+    health, workouts = kinds
+    return health.unionByName(workouts, allowMissingColumns=True)
+
+
+def all_exports(files: DataFrame, lines: DataFrame, skip_day: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cleaned health and workout rows of all current exports, stored in one step."""
+    both = stored(clean_both_kinds(files, lines, skip_day), "cleaned-exports")
+    health, workouts = (both.where(F.col("dataset") == d).select(*cleaned_columns(FORMATS[d])) for d in (HEALTH, WORKOUTS))
+    return health, workouts
+
+
 def run_cleaned_days(
     spark: SparkSession,
     zones: Zones,

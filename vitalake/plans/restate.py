@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators.curate import curate_health, curate_workouts
-from vitalake.operators.exports import clean_exports
+from vitalake.plans.daily import all_exports
 from vitalake.sources import catalog
 from vitalake.sources.lake import PARTS, Zones, read_zone, replace_partitions, stored, table_path, table_schema
-from vitalake.sources.raw_zone import HEALTH, WORKOUTS
 
 _SUMMARY_KEY = ("account_id", "tipo_de_exercicio", *PARTS)
 
@@ -55,8 +54,8 @@ def _correct(spark: SparkSession, zones: Zones, table: str, wanted: DataFrame) -
 def restate(spark: SparkSession, files: DataFrame, lines: DataFrame, zones: Zones, database: str | None = schemas.CATALOG_DATABASE) -> DataFrame:
     """Corrects the tables of ``zones`` to what the current version of every export gives,
     and returns the daily workout summaries that changed."""
-    for table, dataset in (("cleaned_health", HEALTH), ("cleaned_workouts", WORKOUTS)):
-        _correct(spark, zones, table, stored(clean_exports(files, lines, dataset), f"wanted-{table}"))
+    for table, wanted in zip(("cleaned_health", "cleaned_workouts"), all_exports(files, lines)):
+        _correct(spark, zones, table, wanted)
     cleaned = {t: read_zone(spark, table_path(zones, t), table_schema(t)) for t in ("cleaned_health", "cleaned_workouts")}
     health, workouts = stored(curate_health(cleaned["cleaned_health"]), "wanted-health"), stored(curate_workouts(cleaned["cleaned_workouts"]), "wanted-workouts")
     before = read_zone(spark, zones.curated_workouts, schemas.CURATED_WORKOUTS)
